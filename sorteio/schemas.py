@@ -84,10 +84,22 @@ REQUIRED: dict[str, list[str]] = {
 STAR_MAX_LENGTH = {("dim_cliente", "estado"): 2}
 
 
+_SIMPLE_TYPES = {"bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+                 "date": T.DateType(), "boolean": T.BooleanType(), "double": T.DoubleType(),
+                 "timestamp": T.TimestampType()}
+
+
+def data_type(name: str) -> T.DataType:
+    """The Spark type of a layout type name (no session needed)."""
+    if name.startswith("decimal("):
+        precision, scale = name[len("decimal("):-1].split(",")
+        return T.DecimalType(int(precision), int(scale))
+    return _SIMPLE_TYPES[name]
+
+
 def struct_type(layout: Layout, required: list[str] | None = None) -> T.StructType:
     required = set(required or [])
-    return T.StructType([T.StructField(name, T._parse_datatype_string(dtype), name not in required)
-                         for name, dtype in layout])
+    return T.StructType([T.StructField(name, data_type(dtype), name not in required) for name, dtype in layout])
 
 
 def ddl(layout: Layout, only: list[str] | None = None) -> str:

@@ -95,3 +95,8 @@ def drop_if_exists(spark: SparkSession, name: str) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
     except AnalysisException:
         pass
+
+
+def struct_for(layout: Layout):
+    from sorteio.schemas import struct_type
+    return struct_type(layout)
