@@ -16,7 +16,7 @@ from sorteio import AS_OF
 from sorteio.operators.clean import clean
 from sorteio.plans.calendar import extend_calendar
 from sorteio.schemas import BI, CALENDAR, REQUIRED
-from sorteio.session import fresh_name
+from sorteio.session import fresh_database
 from sorteio.sources import tables
 from sorteio.sources.landing import read_landing, read_table
 
@@ -111,9 +111,18 @@ def refresh(spark: SparkSession, folder: str, database: str, views_database: str
     return failures
 
 
+def _views_database(spark: SparkSession, database: str) -> str:
+    """The views namespace paired with a BI namespace, stored beside it."""
+    views = f"{database}_analytics"
+    location = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()
+    where = f" LOCATION '{location.info_value}_analytics'" if location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{views}`{where}")
+    return views
+
+
 def bi_schema_setup(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Set up the BI tables in a namespace whose day dimension is the stored ``calendario``."""
-    database = database or fresh_name("bi")
+    database = database or fresh_database(spark, "bi")
     calendar = read_table(spark, folder, "calendario")
     setup(spark, database, calendar)
     return setup(spark, database, calendar)
@@ -121,16 +130,16 @@ def bi_schema_setup(spark: SparkSession, folder: str, database: str | None = Non
 
 def bi_load(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Full refresh of the BI model (a new namespace seeded with ``calendario`` when not named)."""
-    database = database or fresh_name("bi")
+    database = database or fresh_database(spark, "bi")
     setup(spark, database, read_table(spark, folder, "calendario"))
-    return refresh(spark, folder, database, f"{database}_analytics")
+    return refresh(spark, folder, database, _views_database(spark, database))
 
 
 def bi_views_publish(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Publish the views over a BI model refreshed from the landing tables."""
-    database = database or fresh_name("bi")
+    database = database or fresh_database(spark, "bi")
     bi_load(spark, folder, database)
-    return publish_views(spark, database, f"{database}_analytics")
+    return publish_views(spark, database, _views_database(spark, database))
 
 
 BI_LOAD_SQL = " UNION ALL ".join(

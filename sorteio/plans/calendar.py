@@ -11,7 +11,7 @@ from sorteio.operators.clean import FIRST_CLEAN_CTES_SQL
 from sorteio.schemas import CALENDAR
 from sorteio.sources import tables
 from sorteio.sources.landing import read_table
-from sorteio.session import fresh_name
+from sorteio.session import fresh_database
 
 
 def _bounds(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
@@ -44,7 +44,7 @@ def calendar_refresh(spark: SparkSession, folder: str, as_of: str = AS_OF, datab
     The dimension lives in ``database`` (a new namespace when not given);
     when absent there it is created from the stored ``calendario`` table.
     """
-    database = database or fresh_name("calendar")
+    database = database or fresh_database(spark, "calendar")
     tables.create_database(spark, database)
     name = tables.qualified(database, "dim_calendario")
     if not tables.exists(spark, name):

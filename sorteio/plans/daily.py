@@ -34,7 +34,7 @@ from sorteio.operators.clean import clean
 from sorteio.operators.quality import AMOUNT_COLUMNS, REFERENCES, amount_failure, state_failure
 from sorteio.plans import star
 from sorteio.plans.star import ENTITY_ORDER, OUTCOMES, REJECTS, TARGET, name
-from sorteio.session import fresh_location, fresh_name
+from sorteio.session import fresh_database, fresh_location
 from sorteio.sources import tables
 from sorteio.sources.landing import read_landing
 
@@ -219,7 +219,7 @@ def totals(spark: SparkSession, state: str) -> DataFrame:
 def warehouse_daily_batches(spark: SparkSession, folder: str, database: str | None = None,
                             state: str | None = None, max_days: int | None = None) -> DataFrame:
     """Daily application from empty star tables (new namespace and state when not named)."""
-    return apply_days(spark, folder, database or fresh_name("star_daily"),
+    return apply_days(spark, folder, database or fresh_database(spark, "star_daily"),
                       state or fresh_location(spark, "daily-state"), max_days)
 
 

@@ -157,11 +157,35 @@ def add_yield(contracts: DataFrame, refreshed: DataFrame) -> DataFrame:
     return j.select(*contracts.columns, estim.cast("double").alias("rentabilidade_estim"))
 
 
-def enrich_yield(spark: SparkSession, folder: str, cache_path: str | None = None) -> DataFrame:
-    """Contracts (first cleaned row per id) with their estimated yield."""
+def enrich_yield(spark: SparkSession, folder: str, cache_path: str | None = None,
+                 database: str | None = None) -> DataFrame:
+    """Contracts (first cleaned row per id) with their estimated yield.
+
+    The enriched contracts are staged once; with ``database`` (a star
+    namespace) they are also inserted into its ``fact_contrato`` (new ids
+    only), the yield stored as ``decimal(10,6)`` rounded half away from zero.
+    """
     contracts = entities.contracts(spark, folder).select(
         "id", "cliente_id", "valor_mensal", "data_inicio", "status", "tipo_titulo")
-    return add_yield(contracts, series_refresh(spark, folder, cache_path))
+    staged_path = fresh_location(spark, "enriched-contracts")
+    add_yield(contracts, series_refresh(spark, folder, cache_path)).write.parquet(staged_path)
+    enriched = spark.read.parquet(staged_path)
+    if database is not None:
+        from sorteio.plans import star
+        from sorteio.sources import tables
+        star.setup(spark, database)
+        target = star.name(database, "fact_contrato")
+        rows = (enriched.withColumn("rentabilidade_estim",
+                                    F.round("rentabilidade_estim", 6).cast("decimal(10,6)"))
+                .join(spark.table(target).select("id"), "id", "left_anti"))
+        tables.append(rows, target)
+    return enriched
+
+
+def enrich_and_store_yield(spark: SparkSession, folder: str) -> DataFrame:
+    """Enrich contracts and store them, with their yield, in a new star namespace."""
+    from sorteio.session import fresh_database
+    return enrich_yield(spark, folder, database=fresh_database(spark, "star"))
 
 
 def rate_coverage_gaps(spark: SparkSession, folder: str, cache_path: str | None = None) -> DataFrame:

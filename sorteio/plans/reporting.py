@@ -48,6 +48,18 @@ def monthly_contributions(spark: SparkSession, folder: str, table: str | None =
     return spark.table(table)
 
 
+def monthly_contributions_table(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
+    """Rebuild ``kpi_contribuicoes_mensais`` in a star namespace (a new one when not named)."""
+    from sorteio.plans import star
+    from sorteio.session import fresh_database
+    database = database or fresh_database(spark, "star")
+    star.setup(spark, database)
+    kpi = report.monthly_contributions(entities.contracts(spark, folder))
+    target = star.name(database, "kpi_contribuicoes_mensais")
+    kpi.write.insertInto(target, overwrite=True)
+    return spark.table(target)
+
+
 def contracts_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
     return report.contracts_by_age_band(entities.contracts(spark, folder), entities.customers(spark, folder))
 
@@ -67,22 +79,24 @@ def format_indicators(spark: SparkSession, folder: str) -> DataFrame:
 def report_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The four report datasets as long rows, in report order.
 
-    With ``output``, each dataset is also written as a headered CSV folder
-    ``output/<dataset>``, replacing an earlier export.
+    Each dataset is also written as a headered CSV folder ``output/<dataset>``
+    (a new folder under the shared root when not given), replacing an
+    earlier export.
     """
+    from sorteio.session import fresh_location
     contracts = entities.contracts(spark, folder)
     customers = entities.customers(spark, folder)
     long = report.report_long(report.monthly_contributions(contracts),
                               report.contracts_by_age_band(contracts, customers),
                               report.avg_value_by_bond_type(contracts),
                               report.summary_indicators(contracts, customers))
-    ordered = long.orderBy(F.asc("dataset"), F.asc_nulls_last("label"))
-    if output is not None:
-        for name in ("kpi_mensal", "contratos_por_faixa", "media_por_tipo", "indicadores"):
-            part = ordered.where(F.col("dataset") == name).drop("dataset")
-            (part.coalesce(1).write.mode("overwrite").option("header", True)
-             .option("escape", '"').csv(f"{output.rstrip('/')}/{name}"))
-    return ordered
+    output = (output or fresh_location(spark, "report")).rstrip("/")
+    long.write.mode("overwrite").parquet(f"{output}/_all")
+    staged = spark.read.parquet(f"{output}/_all")
+    for name in ("kpi_mensal", "contratos_por_faixa", "media_por_tipo", "indicadores"):
+        part = staged.where(F.col("dataset") == name).drop("dataset").orderBy(F.asc_nulls_last("label"))
+        part.write.mode("overwrite").option("header", True).option("escape", '"').csv(f"{output}/{name}")
+    return staged.orderBy(F.asc("dataset"), F.asc_nulls_last("label"))
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,6 +164,15 @@ SELECT mes,
        CAST(count(DISTINCT contrato_id) AS BIGINT) AS contratos_resgatados
 FROM ev GROUP BY 1"""
 
+FORMAT_INDICATORS_SQL = FIRST_CLEAN_CTES_SQL + """,
+s AS (SELECT (SELECT count(*) FROM first_clientes) AS clientes, count(*) AS contratos,
+             count(*) FILTER (WHERE status = 'ATIVO') AS ativos, coalesce(sum(valor_mensal), 0) AS total_mensal
+      FROM first_contratos)
+SELECT 'Clientes Cadastrados' AS indicador, translate(format('{:,}', clientes), ',.', '.,') AS valor FROM s
+UNION ALL SELECT 'Contratos Totais', translate(format('{:,}', contratos), ',.', '.,') FROM s
+UNION ALL SELECT 'Contratos Ativos', translate(format('{:,}', ativos), ',.', '.,') FROM s
+UNION ALL SELECT 'Total Contribuído (R$)', translate(format('{:,.2f}', CAST(total_mensal AS DOUBLE)), ',.', '.,') FROM s"""
+
 __all__ = [
     "CLEAN_CONTRACTS_SQL", "CLEAN_CUSTOMERS_SQL", "CLEAN_PRIZES_SQL", "CLEAN_REDEMPTIONS_SQL",
 ]

@@ -53,3 +53,11 @@ def fresh_location(spark: SparkSession, name: str) -> str:
 def fresh_name(prefix: str) -> str:
     """A new catalog namespace name for one run of a job."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def fresh_database(spark: SparkSession, prefix: str) -> str:
+    """Create a new catalog namespace stored under the shared root; returns its name."""
+    database = fresh_name(prefix)
+    location = fresh_location(spark, f"db-{database}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    return database
