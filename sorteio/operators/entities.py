@@ -1,30 +1,39 @@
-"""The cleaned entities most jobs start from: first cleaned row per id."""
+"""The cleaned entities most jobs start from: first cleaned row per id.
+
+Callers name the columns they use. The first row of an id is chosen by its
+landing position alone, so leaving other columns out changes no row but
+keeps them out of the scan and of the shuffle (fields inside the
+aggregated struct cannot be pruned after the fact).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from sorteio.operators.clean import clean
-from sorteio.operators.dedup import first_per_key
+from sorteio.operators.dedup import ORDER, first_per_key
 from sorteio.sources.landing import read_landing
 
 
-def first_clean(df: DataFrame, entity: str) -> DataFrame:
-    """First row per non-NULL id in input order, cleaned."""
+def first_clean(df: DataFrame, entity: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """First row per non-NULL id in input order, cleaned; only ``columns`` (all when empty)."""
+    if columns:
+        keep = ["id", *[c for c in columns if c not in ("id", *ORDER)], *ORDER]
+        df = df.select(*keep)
     return clean(first_per_key(df, "id"), entity)
 
 
-def customers(spark: SparkSession, folder: str) -> DataFrame:
-    return first_clean(read_landing(spark, folder, "clientes"), "clientes")
+def customers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return first_clean(read_landing(spark, folder, "clientes"), "clientes", columns)
 
 
-def contracts(spark: SparkSession, folder: str) -> DataFrame:
-    return first_clean(read_landing(spark, folder, "contratos"), "contratos")
+def contracts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return first_clean(read_landing(spark, folder, "contratos"), "contratos", columns)
 
 
-def prizes(spark: SparkSession, folder: str) -> DataFrame:
-    return first_clean(read_landing(spark, folder, "premios"), "premios")
+def prizes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return first_clean(read_landing(spark, folder, "premios"), "premios", columns)
 
 
-def redemptions(spark: SparkSession, folder: str) -> DataFrame:
-    return first_clean(read_landing(spark, folder, "resgates"), "resgates")
+def redemptions(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return first_clean(read_landing(spark, folder, "resgates"), "resgates", columns)

@@ -15,8 +15,8 @@ from sorteio.session import fresh_database
 
 
 def _bounds(spark: SparkSession, folder: str, as_of: str) -> DataFrame:
-    return calendar.bounds(entities.contracts(spark, folder), entities.prizes(spark, folder),
-                           entities.redemptions(spark, folder), as_of)
+    return calendar.bounds(entities.contracts(spark, folder, "data_inicio"), entities.prizes(spark, folder, "data_premio"),
+                           entities.redemptions(spark, folder, "data_resgate"), as_of)
 
 
 def calendar_bounds(spark: SparkSession, folder: str, as_of: str = AS_OF) -> DataFrame:

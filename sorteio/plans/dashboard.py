@@ -12,9 +12,11 @@ from sorteio.operators import entities, measures
 from sorteio.operators.clean import FIRST_CLEAN_CTES_SQL
 
 
-def _facts(spark: SparkSession, folder: str):
-    return (entities.contracts(spark, folder), entities.prizes(spark, folder),
-            entities.redemptions(spark, folder))
+def _facts(spark: SparkSession, folder: str, *contract_cols: str):
+    """Contracts with the columns the measures need, prizes and redemptions."""
+    return (entities.contracts(spark, folder, "status", "valor_mensal", *contract_cols),
+            entities.prizes(spark, folder, "contrato_id", "valor"),
+            entities.redemptions(spark, folder, "contrato_id"))
 
 
 def bi_measures(spark: SparkSession, folder: str) -> DataFrame:
@@ -27,25 +29,35 @@ def measures_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_by_state(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.measures_by(*_facts(spark, folder), {"estado": F.col("estado")},
-                                customers=entities.customers(spark, folder))
+    return measures.measures_by(*_facts(spark, folder, "cliente_id"), {"estado": F.col("estado")},
+                                customers=entities.customers(spark, folder, "estado"))
 
 
 def measures_by_start_month(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.measures_by(*_facts(spark, folder),
+    return measures.measures_by(*_facts(spark, folder, "data_inicio"),
                                 {"ano_mes": F.date_format("data_inicio", "yyyy-MM")},
                                 contract_cols=["data_inicio"])
 
 
 def measures_by_customer(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.measures_by(*_facts(spark, folder), {"cliente_id": F.col("cliente_id")},
+    return measures.measures_by(*_facts(spark, folder, "cliente_id"), {"cliente_id": F.col("cliente_id")},
                                 contract_cols=["cliente_id"])
 
 
 def measures_by_bond_type_and_age_band(spark: SparkSession, folder: str) -> DataFrame:
-    return measures.measures_by(*_facts(spark, folder),
+    return measures.measures_by(*_facts(spark, folder, "cliente_id", "tipo_titulo"),
                                 {"tipo_titulo": F.col("tipo_titulo"), "faixa_etaria": F.col("faixa_etaria")},
-                                customers=entities.customers(spark, folder), contract_cols=["tipo_titulo"])
+                                customers=entities.customers(spark, folder, "faixa_etaria"),
+                                contract_cols=["tipo_titulo"])
+
+
+def measures_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Measures per calendar year and quarter of the contract start (the day dimension's
+    ``ano`` and ``trimestre``); contracts without a start, and orphan facts, form the NULL group."""
+    return measures.measures_by(*_facts(spark, folder, "data_inicio"),
+                                {"ano": F.year("data_inicio").cast("int"),
+                                 "trimestre": F.quarter("data_inicio").cast("int")},
+                                contract_cols=["data_inicio"])
 
 
 def approx_measures_by_state(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
@@ -55,8 +67,8 @@ def approx_measures_by_state(spark: SparkSession, folder: str, rsd: float = 0.01
     needs the exact set of contract ids of a state in one place; the value
     total stays exact.
     """
-    contracts, prizes, redemptions = _facts(spark, folder)
-    customers = entities.customers(spark, folder)
+    contracts, prizes, redemptions = _facts(spark, folder, "cliente_id")
+    customers = entities.customers(spark, folder, "estado")
     facts = measures.facts_per_contract(prizes, redemptions)
     c = contracts.select("id", "cliente_id", "status", "valor_mensal")
     j = c.join(facts, c["id"] == facts["contrato_id"], "full_outer")
@@ -123,5 +135,7 @@ MEASURES_BY_STATUS_SQL = _measures_sql([("status", "status")], False, overall_st
 MEASURES_BY_STATE_SQL = _measures_sql([("cu.estado", "estado")], True)
 MEASURES_BY_CUSTOMER_SQL = _measures_sql([("j.cliente_id", "cliente_id")], False)
 MEASURES_BY_START_MONTH_SQL = _measures_sql([("strftime(data_inicio, '%Y-%m')", "ano_mes")], False)
+MEASURES_BY_QUARTER_SQL = _measures_sql(
+    [("CAST(year(data_inicio) AS INT)", "ano"), ("CAST(quarter(data_inicio) AS INT)", "trimestre")], False)
 MEASURES_BY_BOND_TYPE_AND_AGE_BAND_SQL = _measures_sql(
     [("j.tipo_titulo", "tipo_titulo"), ("cu.faixa_etaria", "faixa_etaria")], True)

@@ -35,7 +35,7 @@ def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def age_band_mismatches(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.age_band_mismatches(entities.customers(spark, folder))
+    return quality.age_band_mismatches(entities.customers(spark, folder, "idade", "faixa_etaria"))
 
 
 def conflicting_key_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,8 +43,9 @@ def conflicting_key_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_date_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.fact_date_anomalies(entities.contracts(spark, folder), entities.prizes(spark, folder),
-                                       entities.redemptions(spark, folder))
+    return quality.fact_date_anomalies(entities.contracts(spark, folder, "data_inicio", "status"),
+                                       entities.prizes(spark, folder, "contrato_id", "data_premio"),
+                                       entities.redemptions(spark, folder, "contrato_id", "data_resgate"))
 
 
 def late_arrivals_by_file(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +57,8 @@ def late_parent_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_redemptions(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.repeated_redemptions(entities.contracts(spark, folder), entities.redemptions(spark, folder))
+    return quality.repeated_redemptions(entities.contracts(spark, folder, "status"),
+                                        entities.redemptions(spark, folder, "contrato_id", "data_resgate", "valor"))
 
 
 def prize_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
@@ -65,7 +67,7 @@ def prize_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000
     Greenwald-Khanna summaries per month, merged map-side; with the default
     accuracy the rank error is at most n/10000.
     """
-    p = entities.prizes(spark, folder).where(F.col("data_premio").isNotNull() & F.col("valor").isNotNull())
+    p = entities.prizes(spark, folder, "data_premio", "valor").where(F.col("data_premio").isNotNull() & F.col("valor").isNotNull())
     q = (p.groupBy(month_start("data_premio").alias("mes"))
          .agg(F.count(F.lit(1)).alias("premios"),
               F.percentile_approx(F.col("valor").cast("double"), [0.5, 0.9, 0.99], accuracy).alias("q")))
@@ -75,7 +77,8 @@ def prize_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str, rsd: float = 0.005) -> DataFrame:
     """Contracts and approximate distinct holders per start month (HyperLogLog++)."""
-    c = entities.contracts(spark, folder).where(F.col("data_inicio").isNotNull() & F.col("cliente_id").isNotNull())
+    c = entities.contracts(spark, folder, "data_inicio", "cliente_id").where(
+        F.col("data_inicio").isNotNull() & F.col("cliente_id").isNotNull())
     return (c.groupBy(month_start("data_inicio").alias("mes"))
             .agg(F.count(F.lit(1)).alias("contratos"),
                  F.approx_count_distinct("cliente_id", rsd).cast("bigint").alias("clientes")))

@@ -190,7 +190,7 @@ def enrich_and_store_yield(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_coverage_gaps(spark: SparkSession, folder: str, cache_path: str | None = None) -> DataFrame:
     """Start months with contracts but no CDI observation (their yield falls back to 0)."""
-    c = entities.contracts(spark, folder).where(F.col("data_inicio").isNotNull())
+    c = entities.contracts(spark, folder, "data_inicio", "valor_mensal").where(F.col("data_inicio").isNotNull())
     per_month = (c.groupBy(month_start("data_inicio").alias("competencia"))
                  .agg(F.count(F.lit(1)).alias("contracts"),
                       F.sum("valor_mensal").cast("decimal(22,2)").alias("total_valor")))

@@ -41,7 +41,7 @@ def clean_redemptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_contributions(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Monthly contribution KPI; when ``table`` is named it is replaced with the result."""
-    kpi = report.monthly_contributions(entities.contracts(spark, folder))
+    kpi = report.monthly_contributions(entities.contracts(spark, folder, "valor_mensal", "data_inicio"))
     if table is None:
         return kpi
     tables.replace_table(kpi, table)
@@ -54,22 +54,24 @@ def monthly_contributions_table(spark: SparkSession, folder: str, database: str
     from sorteio.session import fresh_database
     database = database or fresh_database(spark, "star")
     star.setup(spark, database)
-    kpi = report.monthly_contributions(entities.contracts(spark, folder))
+    kpi = report.monthly_contributions(entities.contracts(spark, folder, "valor_mensal", "data_inicio"))
     target = star.name(database, "kpi_contribuicoes_mensais")
     kpi.write.insertInto(target, overwrite=True)
     return spark.table(target)
 
 
 def contracts_by_age_band(spark: SparkSession, folder: str) -> DataFrame:
-    return report.contracts_by_age_band(entities.contracts(spark, folder), entities.customers(spark, folder))
+    return report.contracts_by_age_band(entities.contracts(spark, folder, "cliente_id"),
+                                        entities.customers(spark, folder, "faixa_etaria"))
 
 
 def avg_value_by_bond_type(spark: SparkSession, folder: str) -> DataFrame:
-    return report.avg_value_by_bond_type(entities.contracts(spark, folder))
+    return report.avg_value_by_bond_type(entities.contracts(spark, folder, "tipo_titulo", "valor_mensal"))
 
 
 def summary_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return report.summary_indicators(entities.contracts(spark, folder), entities.customers(spark, folder))
+    return report.summary_indicators(entities.contracts(spark, folder, "status", "valor_mensal"),
+                                     entities.customers(spark, folder, "id"))
 
 
 def format_indicators(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,8 +86,8 @@ def report_tables(spark: SparkSession, folder: str, output: str | None = None) -
     earlier export.
     """
     from sorteio.session import fresh_location
-    contracts = entities.contracts(spark, folder)
-    customers = entities.customers(spark, folder)
+    contracts = entities.contracts(spark, folder, "cliente_id", "valor_mensal", "data_inicio", "status", "tipo_titulo")
+    customers = entities.customers(spark, folder, "faixa_etaria")
     long = report.report_long(report.monthly_contributions(contracts),
                               report.contracts_by_age_band(contracts, customers),
                               report.avg_value_by_bond_type(contracts),
@@ -100,16 +102,18 @@ def report_tables(spark: SparkSession, folder: str, output: str | None = None) -
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return report.top_customers(entities.contracts(spark, folder))
+    return report.top_customers(entities.contracts(spark, folder, "cliente_id", "status", "valor_mensal"))
 
 
 def contract_customer_wide(spark: SparkSession, folder: str) -> DataFrame:
-    return report.contract_customer_wide(entities.contracts(spark, folder), entities.customers(spark, folder))
+    return report.contract_customer_wide(
+        entities.contracts(spark, folder),
+        entities.customers(spark, folder, "nome", "estado", "idade", "faixa_etaria", "renda_mensal"))
 
 
 def monthly_prizes_and_redemptions(spark: SparkSession, folder: str) -> DataFrame:
-    return report.monthly_prizes_and_redemptions(entities.prizes(spark, folder),
-                                                 entities.redemptions(spark, folder))
+    return report.monthly_prizes_and_redemptions(entities.prizes(spark, folder, "data_premio", "valor"),
+                                                 entities.redemptions(spark, folder, "contrato_id", "data_resgate", "valor"))
 
 
 MONTHLY_CONTRIBUTIONS_SQL = FIRST_CLEAN_CTES_SQL + """

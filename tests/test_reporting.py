@@ -26,6 +26,7 @@ CASES = [
     (dashboard.measures_by_customer, dashboard.MEASURES_BY_CUSTOMER_SQL),
     (dashboard.measures_by_start_month, dashboard.MEASURES_BY_START_MONTH_SQL),
     (dashboard.measures_by_bond_type_and_age_band, dashboard.MEASURES_BY_BOND_TYPE_AND_AGE_BAND_SQL),
+    (dashboard.measures_by_quarter, dashboard.MEASURES_BY_QUARTER_SQL),
 ]
 
 
