@@ -28,17 +28,19 @@ def first_per_key(df: DataFrame, key: str = "id", order: tuple[str, ...] = ORDER
 
 
 def rank_rows_per_key(df: DataFrame, key: str = "id", order: tuple[str, ...] = ORDER) -> DataFrame:
-    """Annotate every row with how it stands among the rows of its key.
-
-    Adds ``_copies`` (rows equal to this one in ``order``), ``_first_*`` (the
-    key's first order position) and ``_key_rows`` (rows of the key). Rows are
-    grouped per line first, then per key, over a single hash partitioning on
-    ``key``; NULL keys are kept, each line on its own.
+    """Annotate every landing line with how it stands among the rows of its key.
+
+    One row per line (rows equal in ``key`` and ``order``) with ``_copies``
+    (rows of that line), ``_first`` (the key's first order position) and
+    ``_key_rows`` (rows of the key). Both aggregations combine map-side, so
+    copies of a line collapse before any shuffle and a key with very many rows
+    reaches the join as one row per map task; the join back to the lines is
+    split by adaptive execution if one key's partition is far larger than the
+    rest. NULL keys are kept, each line on its own, and match no key row.
     """
-    per_line = (df.repartition(key)
-                .groupBy(key, *order)
+    per_line = (df.groupBy(key, *order)
                 .agg(F.count(F.lit(1)).alias("_copies"),
                      *[F.first(c).alias(c) for c in df.columns if c != key and c not in order]))
-    per_key = (per_line.groupBy(key)
+    per_key = (per_line.where(F.col(key).isNotNull()).groupBy(key)
                .agg(F.min(F.struct(*order)).alias("_first"), F.sum("_copies").alias("_key_rows")))
     return per_line.join(per_key, key, "left")

@@ -101,14 +101,15 @@ def conflicting_key_versions(landing: dict[str, DataFrame]) -> DataFrame:
     """Later versions of re-sent ids, each with the position of its first row.
 
     A version is the cleaned value set of a row (all columns but the landing
-    position). Versions are reduced per id and value set, then compared to the
-    id's first version; both steps run on one hash partitioning by id.
+    position). Rows are reduced per id and value set first (combined
+    map-side, so repeated copies collapse before the shuffle), then compared
+    with the id's first version.
     """
     parts = []
     for table in ("clientes", "contratos", "premios", "resgates"):
         cleaned = clean(landing[table].where(F.col("id").isNotNull()), table)
         vals = _value_columns(cleaned)
-        versions = (cleaned.repartition("id").groupBy("id", *vals)
+        versions = (cleaned.groupBy("id", *vals)
                     .agg(F.min(F.struct(*ORDER)).alias("pos")))
         kept = versions.groupBy("id").agg(F.min("pos").alias("kept"))
         others = versions.join(kept, "id").where(F.col("pos") != F.col("kept"))

@@ -76,9 +76,10 @@ def _lines_by_day(df: DataFrame, entity: str) -> DataFrame:
                     (F.col("estado") if entity == "clientes" else F.lit(None).cast("string")).alias("_raw_estado"),
                     F.to_json(F.struct(*raw_cols)).alias("_raw"))
     others = [c for c in pre.columns if c not in ("id", "arquivo", "linha")]
-    lines = (pre.repartition("id").groupBy("id", "arquivo", "linha")
+    lines = (pre.groupBy("id", "arquivo", "linha")
              .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]))
-    firsts = lines.groupBy("id", "day").agg(F.min(F.struct("arquivo", "linha")).alias("_first"))
+    firsts = (lines.where(F.col("id").isNotNull()).groupBy("id", "day")
+              .agg(F.min(F.struct("arquivo", "linha")).alias("_first")))
     return lines.join(firsts, ["id", "day"], "left").withColumn(
         "_candidate", F.col("id").isNotNull() & (F.struct("arquivo", "linha") == F.col("_first")))
 

@@ -115,7 +115,8 @@ def stream_monthly_contributions(spark: SparkSession, source: str, state: str, f
 
 # Prizes and redemptions held until their contract lands ----------------------
 
-KEYS_SCHEMA = "id bigint"
+KEYS_SCHEMA = "id bigint, epoch bigint"
+SEEN_FACTS_SCHEMA = "fact_table string, id bigint, epoch bigint"
 FACTS_SCHEMA = FACT_SCHEMA + ", arquivo string, linha bigint"
 
 
@@ -129,40 +130,80 @@ def _facts_of(batch: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def route_facts(batch: DataFrame, state: str) -> None:
+def _write_epoch(df: DataFrame, path: str, epoch: int) -> None:
+    """Replace this epoch's partition of a log (a replayed epoch rewrites the same rows)."""
+    (df.withColumn("epoch", F.lit(epoch).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(path))
+
+
+def _open_before(spark: SparkSession, state: str, epoch: int) -> DataFrame:
+    """Facts still waiting after the latest epoch before ``epoch``."""
+    root = f"{state}/open"
+    if _exists(spark, root):
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(root)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        done = []
+        for st in fs.listStatus(p):
+            n = int(st.getPath().getName().split("=", 1)[1])
+            if n < epoch and _exists(spark, f"{root}/epoch={n}/_SUCCESS"):
+                done.append(n)
+        if done:
+            return spark.read.schema(FACTS_SCHEMA).parquet(f"{root}/epoch={max(done)}")
+    return spark.createDataFrame([], FACTS_SCHEMA)
+
+
+def route_facts(batch: DataFrame, state: str, epoch: int) -> None:
     """One micro-batch of the union stream of contracts, prizes and redemptions.
 
-    Contract ids are recorded; new facts (first row per id, ids not known
-    yet) go to the pending log; pending facts whose contract is known (or
-    whose reference is NULL) are appended to the loaded facts. Every log is
-    append-only and every append is insert-if-absent.
+    Besides the batch, it reads the narrow logs of contract ids and of fact
+    ids already seen, and the set of facts still waiting; never the loaded
+    facts.
+
+    * The batch's contract ids are logged.
+    * The batch's first row of each fact id not seen in an earlier epoch is
+      a new fact.
+    * Waiting facts are checked against the batch's contract ids only (older
+      ids were checked when they arrived); new facts against every logged id.
+    * Facts with a known contract (or a NULL reference) go to the loaded log;
+      the rest form this epoch's waiting set.
+
+    Every log is partitioned by epoch and only this epoch's partition is
+    written, so a replayed epoch leaves the same state.
     """
     spark = batch.sparkSession
-    keys_path, pending_path, loaded_path = f"{state}/contract_keys", f"{state}/pending", f"{state}/loaded"
+    keys_path, seen_path, loaded_path = f"{state}/contract_keys", f"{state}/seen", f"{state}/loaded"
     batch.write.mode("overwrite").parquet(f"{state}/batch")
     batch = spark.read.parquet(f"{state}/batch")
-    keys = _read_or_empty(spark, keys_path, KEYS_SCHEMA)
-    new_keys = batch.where((F.col("_entity") == "contratos") & F.col("id").isNotNull()).select("id").distinct()
-    new_keys.join(keys, "id", "left_anti").write.mode("append").parquet(keys_path)
-    keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path)
-    known = _read_or_empty(spark, pending_path, FACTS_SCHEMA).select("fact_table", "id")
+    batch_keys = batch.where((F.col("_entity") == "contratos") & F.col("id").isNotNull()).select("id").distinct()
+    _write_epoch(batch_keys, keys_path, epoch)
+    keys = spark.read.schema(KEYS_SCHEMA).parquet(keys_path).select("id")
+
+    seen_before = _read_or_empty(spark, seen_path, SEEN_FACTS_SCHEMA).where(F.col("epoch") < epoch)
     facts = _facts_of(batch.where(F.col("_entity") != "contratos"))
-    facts.join(known, ["fact_table", "id"], "left_anti").write.mode("append").parquet(pending_path)
-    pending = _read_or_empty(spark, pending_path, FACTS_SCHEMA)
-    loaded = _read_or_empty(spark, loaded_path, FACTS_SCHEMA).select("fact_table", "id")
-    open_facts = pending.join(loaded, ["fact_table", "id"], "left_anti")
-    ready = open_facts.join(keys.withColumnRenamed("id", "contrato_id"), "contrato_id", "left_semi")
-    ready = ready.unionByName(open_facts.where(F.col("contrato_id").isNull()))
-    ready.write.mode("append").parquet(loaded_path)
+    new = facts.join(seen_before.select("fact_table", "id"), ["fact_table", "id"], "left_anti")
+    new.write.mode("overwrite").parquet(f"{state}/batch_new")
+    new = spark.read.parquet(f"{state}/batch_new")
+    _write_epoch(new.select("fact_table", "id"), seen_path, epoch)
+
+    waiting = _open_before(spark, state, epoch)
+    old_ready = waiting.join(batch_keys.withColumnRenamed("id", "contrato_id"), "contrato_id", "left_semi")
+    new_ready = (new.join(keys.withColumnRenamed("id", "contrato_id"), "contrato_id", "left_semi")
+                 .unionByName(new.where(F.col("contrato_id").isNull())))
+    ready = old_ready.unionByName(new_ready)
+    _write_epoch(ready, loaded_path, epoch)
+    ready = spark.read.schema(FACTS_SCHEMA + ", epoch bigint").parquet(loaded_path).where(F.col("epoch") == epoch)
+    still = waiting.unionByName(new).join(ready.select("fact_table", "id"), ["fact_table", "id"], "left_anti")
+    still.write.mode("overwrite").parquet(f"{state}/open/epoch={epoch}")
 
 
 def fact_status(spark: SparkSession, state: str) -> DataFrame:
     """Each fact with status ``loaded`` or ``pending``."""
-    pending = _read_or_empty(spark, f"{state}/pending", FACTS_SCHEMA)
-    loaded = _read_or_empty(spark, f"{state}/loaded", FACTS_SCHEMA).select("fact_table", "id", F.lit(True).alias("_l"))
-    return (pending.join(loaded, ["fact_table", "id"], "left")
-            .select("fact_table", "id", "contrato_id", "data", "valor",
-                    F.when(F.col("_l"), F.lit("loaded")).otherwise(F.lit("pending")).alias("status")))
+    loaded = _read_or_empty(spark, f"{state}/loaded", FACTS_SCHEMA + ", epoch bigint")
+    waiting = _open_before(spark, state, 1 << 62)
+    return (loaded.select("fact_table", "id", "contrato_id", "data", "valor", F.lit("loaded").alias("status"))
+            .unionByName(waiting.select("fact_table", "id", "contrato_id", "data", "valor",
+                                        F.lit("pending").alias("status"))))
 
 
 def ingest_facts(spark: SparkSession, sources: dict[str, str], state: str, files_per_batch: int = 128) -> DataFrame:
@@ -180,7 +221,7 @@ def ingest_facts(spark: SparkSession, sources: dict[str, str], state: str, files
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    _run(union.writeStream.foreachBatch(lambda df, _: route_facts(df, state)), f"{state}/checkpoint")
+    _run(union.writeStream.foreachBatch(lambda df, epoch: route_facts(df, state, epoch)), f"{state}/checkpoint")
     return fact_status(spark, state)
 
 

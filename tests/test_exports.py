@@ -53,6 +53,7 @@ def test_insert_if_absent_never_updates(spark):
     tables.create_database(spark, db)
     name = tables.qualified(db, "t")
     spark.sql(f"CREATE TABLE {name} (id bigint, status string, arquivo string, linha bigint) USING parquet")
+    # Made-up stored row and batch for the test.
     spark.sql(f"INSERT INTO {name} VALUES (1, 'ATIVO', 'a_20240101_000.csv', 2)")
     batch = spark.createDataFrame(
         [(1, "RESGATADO", "b_20240801_000.csv", 2), (2, "ATIVO", "b_20240801_000.csv", 3),

@@ -58,6 +58,7 @@ def test_reload_truncated_equals_fresh_quarantine(spark, sf_small):
 def test_setup_is_idempotent_and_evolves_old_tables(spark, sf_small):
     db = fresh_name("test_star")
     star.create_original_tables(spark, db)
+    # A made-up customer row stored before the later columns existed.
     spark.sql(f"INSERT INTO {star.name(db, 'dim_cliente')} VALUES (1, 'Ana', 'SP', DATE '2024-01-01')")
     first = star.setup(spark, db).collect()
     second = star.setup(spark, db).collect()
