@@ -182,3 +182,20 @@ def repeated_redemptions(contracts: DataFrame, redemptions: DataFrame) -> DataFr
     status = contracts.select(F.col("id").alias("contrato_id"), "status")
     return per.join(status, "contrato_id", "left").select(
         "contrato_id", "resgates", "valor_total", "first_date", "last_date", "status")
+
+
+def redemption_value_by_status(contracts: DataFrame, redemptions: DataFrame) -> DataFrame:
+    """Redemptions per current status of their contract: rows, amount and contracts.
+
+    Redemptions are reduced per contract first, so the join to contracts has
+    one row per redeemed contract; redemptions whose contract is missing (or
+    NULL) form the NULL status group with those on contracts of NULL status.
+    """
+    per = (redemptions.groupBy("contrato_id")
+           .agg(F.count(F.lit(1)).alias("n"), F.sum("valor").alias("v")))
+    status = contracts.select(F.col("id").alias("contrato_id"), "status")
+    j = per.join(status, "contrato_id", "left")
+    return (j.groupBy("status")
+            .agg(F.sum("n").cast("bigint").alias("resgates"),
+                 F.sum("v").cast("decimal(22,2)").alias("valor_resgates"),
+                 F.count("contrato_id").cast("bigint").alias("contratos")))

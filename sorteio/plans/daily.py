@@ -70,11 +70,7 @@ def landing_days(frames: list[DataFrame]) -> list[datetime.date]:
 
 def _lines_by_day(df: DataFrame, entity: str) -> DataFrame:
     """Landing lines with copies, landing day and the candidate flag of their day."""
-    amount = AMOUNT_COLUMNS[entity]
-    raw_cols = [c for c in df.columns if c not in ("arquivo", "linha")]
-    pre = df.select("*", landing_day("arquivo").alias("day"), F.col(amount).alias("_raw_amount"),
-                    (F.col("estado") if entity == "clientes" else F.lit(None).cast("string")).alias("_raw_estado"),
-                    F.to_json(F.struct(*raw_cols)).alias("_raw"))
+    pre = df.select("*", landing_day("arquivo").alias("day"))
     others = [c for c in pre.columns if c not in ("id", "arquivo", "linha")]
     lines = (pre.groupBy("id", "arquivo", "linha")
              .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]))
@@ -91,11 +87,12 @@ def evaluate_days(df: DataFrame, entity: str, stored: DataFrame, parent_avail: D
     ids to the first day they are available (stored parents: year 1).
     Adds ``load_day`` (per id), ``reason``, ``outcome`` and the cleaned values.
     """
+    raw_cols = [c for c in df.columns if c not in ("arquivo", "linha")]
     lines = _lines_by_day(df, entity)
     lines = lines.join(stored.select("id", F.lit(True).alias("_stored")), "id", "left")
-    static = [amount_failure(F.col("_raw_amount"))]
+    static = [amount_failure(F.col(AMOUNT_COLUMNS[entity]))]
     if entity == "clientes":
-        static.append(state_failure(F.col("_raw_estado")))
+        static.append(state_failure(F.col("estado")))
     checks = static
     if entity in REFERENCES:
         ref, _ = REFERENCES[entity]
@@ -115,7 +112,7 @@ def evaluate_days(df: DataFrame, entity: str, stored: DataFrame, parent_avail: D
                .when(F.col("_stored").isNotNull(), F.lit("skipped"))
                .when(F.col("_candidate") & (F.col("day") == F.col("load_day")), F.lit("loaded"))
                .otherwise(F.lit("skipped")))
-    out = j.select("*", reason.alias("reason"), outcome.alias("outcome"))
+    out = j.select("*", reason.alias("reason"), outcome.alias("outcome"), F.to_json(F.struct(*raw_cols)).alias("_raw"))
     return clean(out, entity)
 
 

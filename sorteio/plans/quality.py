@@ -61,6 +61,12 @@ def repeated_redemptions(spark: SparkSession, folder: str) -> DataFrame:
                                         entities.redemptions(spark, folder, "contrato_id", "data_resgate", "valor"))
 
 
+def redemption_value_by_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Redemption rows, amounts and redeemed contracts per current contract status."""
+    return quality.redemption_value_by_status(entities.contracts(spark, folder, "status"),
+                                              entities.redemptions(spark, folder, "contrato_id", "valor"))
+
+
 def prize_value_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of prize amounts per draw month.
 
@@ -174,4 +180,10 @@ SELECT r.contrato_id, r.resgates, r.valor_total, r.first_date, r.last_date, c.st
   FROM first_resgates WHERE contrato_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2) r
 LEFT JOIN first_contratos c ON r.contrato_id = c.id"""
 
+REDEMPTION_VALUE_BY_STATUS_SQL = FIRST_CLEAN_CTES_SQL + """
+SELECT c.status, CAST(count(*) AS BIGINT) AS resgates, CAST(sum(r.valor) AS DECIMAL(22,2)) AS valor_resgates,
+       CAST(count(DISTINCT r.contrato_id) AS BIGINT) AS contratos
+FROM first_resgates r LEFT JOIN first_contratos c ON r.contrato_id = c.id
+GROUP BY c.status"""
+
 __all__ = ["_ISO_SQL", "_amount_sql"]

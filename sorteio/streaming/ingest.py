@@ -25,13 +25,47 @@ CONTRACT_COLUMNS = ["id", "cliente_id", "valor_mensal", "data_inicio", "status",
 FACT_SCHEMA = "fact_table string, id bigint, contrato_id bigint, data date, valor decimal(12,2)"
 
 
-def landing_stream(spark: SparkSession, path: str, entity: str, files_per_batch: int = 128) -> DataFrame:
-    """A stream of landing rows of one entity from Parquet landing files under ``path``.
+def landing_stream(spark: SparkSession, path: str, entity: str, files_per_batch: int = 128,
+                   fmt: str = "parquet") -> DataFrame:
+    """A stream of landing rows of one entity from the landing files under ``path``.
 
     Files are taken oldest first; ``files_per_batch`` bounds a micro-batch.
+    ``fmt="parquet"`` reads files that carry ``arquivo`` and ``linha``;
+    ``fmt="csv"`` reads headered landing CSV files with the entity's columns
+    in declared order, ``arquivo`` being the file name and ``linha`` numbered
+    per file in each micro-batch (see ``as_landing_rows``).
     """
-    return (spark.readStream.schema(struct_type(LANDING[entity])).option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "false").parquet(path))
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    if fmt == "parquet":
+        return reader.schema(struct_type(LANDING[entity])).parquet(path)
+    cols = [c for c, _ in LANDING[entity] if c not in ("arquivo", "linha")]
+    raw = (reader.schema(", ".join(f"`{c}` string" for c in cols)).option("header", True).option("multiLine", True)
+           .option("escape", '"').option("ignoreLeadingWhiteSpace", False)
+           .option("ignoreTrailingWhiteSpace", False).csv(path))
+    return raw.select(*cols, F.col("_metadata.file_name").alias("arquivo"),
+                      F.col("_metadata.file_block_start").alias("_block"))
+
+
+def as_landing_rows(batch: DataFrame, entity: str) -> DataFrame:
+    """Give a micro-batch read from CSV files its landing layout.
+
+    Lines are numbered per file (the header is line 1) over the batch, where
+    each file arrives whole; integer keys are cast through decimal so that
+    ``25.0`` reads and ``abc`` is NULL. Batches from Parquet files pass as they are.
+    """
+    if "_block" not in batch.columns:
+        return batch
+    from pyspark.sql import Window
+    w = Window.partitionBy("arquivo").orderBy("_block", "_seq")
+    numbered = (batch.withColumn("_seq", F.monotonically_increasing_id())
+                .withColumn("linha", (F.row_number().over(w) + 1).cast("bigint")))
+    out = []
+    for c, t in LANDING[entity]:
+        if t in ("bigint", "int") and c != "linha":
+            out.append(F.trim(F.col(c)).try_cast("decimal(38,0)").try_cast(t).alias(c))
+        else:
+            out.append(F.col(c).cast(t).alias(c))
+    return numbered.select(*out)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -67,11 +101,13 @@ def append_new_contracts(batch: DataFrame, table_path: str) -> None:
     first.join(stored, "id", "left_anti").select(*CONTRACT_COLUMNS).write.mode("append").parquet(table_path)
 
 
-def ingest_contracts(spark: SparkSession, source: str, state: str, files_per_batch: int = 128) -> DataFrame:
+def ingest_contracts(spark: SparkSession, source: str, state: str, files_per_batch: int = 128,
+                     fmt: str = "parquet") -> DataFrame:
     """Run the contract stream over every available file; returns the contract table."""
     table = f"{state}/fact_contrato"
-    stream = landing_stream(spark, source, "contratos", files_per_batch)
-    _run(stream.writeStream.foreachBatch(lambda df, _: append_new_contracts(df, table)), f"{state}/checkpoint")
+    stream = landing_stream(spark, source, "contratos", files_per_batch, fmt)
+    _run(stream.writeStream.foreachBatch(
+        lambda df, _: append_new_contracts(as_landing_rows(df, "contratos"), table)), f"{state}/checkpoint")
     return _read_or_empty(spark, table, CONTRACT_TABLE_SCHEMA)
 
 
@@ -106,10 +142,12 @@ def update_monthly_kpi(batch: DataFrame, state: str) -> None:
      .partitionBy("mes").parquet(kpi_path))
 
 
-def stream_monthly_contributions(spark: SparkSession, source: str, state: str, files_per_batch: int = 128) -> DataFrame:
+def stream_monthly_contributions(spark: SparkSession, source: str, state: str, files_per_batch: int = 128,
+                                 fmt: str = "parquet") -> DataFrame:
     """Run the KPI stream over every available file; returns the KPI table."""
-    stream = landing_stream(spark, source, "contratos", files_per_batch)
-    _run(stream.writeStream.foreachBatch(lambda df, _: update_monthly_kpi(df, state)), f"{state}/checkpoint")
+    stream = landing_stream(spark, source, "contratos", files_per_batch, fmt)
+    _run(stream.writeStream.foreachBatch(
+        lambda df, _: update_monthly_kpi(as_landing_rows(df, "contratos"), state)), f"{state}/checkpoint")
     return _read_or_empty(spark, f"{state}/kpi", KPI_SCHEMA).select("mes", "total_mensal")
 
 
@@ -206,22 +244,37 @@ def fact_status(spark: SparkSession, state: str) -> DataFrame:
                                         F.lit("pending").alias("status"))))
 
 
-def ingest_facts(spark: SparkSession, sources: dict[str, str], state: str, files_per_batch: int = 128) -> DataFrame:
+def _number_fact_lines(batch: DataFrame) -> DataFrame:
+    """Line numbers and integer keys for union-stream rows read from CSV files."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("arquivo").orderBy("_block", "_seq")
+    numbered = (batch.withColumn("_seq", F.monotonically_increasing_id())
+                .withColumn("linha", (F.row_number().over(w) + 1).cast("bigint")))
+    key = lambda c: F.trim(F.col(c)).try_cast("decimal(38,0)").try_cast("bigint").alias(c)
+    return numbered.select(key("id"), key("contrato_id"), "data", "valor", "arquivo", "linha", "_entity")
+
+
+def ingest_facts(spark: SparkSession, sources: dict[str, str], state: str, files_per_batch: int = 128,
+                 fmt: str = "parquet") -> DataFrame:
     """Run the union stream of contract, prize and redemption files; returns fact statuses."""
+    position = ["arquivo", "linha"] if fmt == "parquet" else ["arquivo", "_block"]
+    key_type = "bigint" if fmt == "parquet" else "string"
     streams = []
     for entity, path in sources.items():
-        s = landing_stream(spark, path, entity, files_per_batch)
+        s = landing_stream(spark, path, entity, files_per_batch, fmt)
         if entity == "contratos":
-            s = s.select("id", F.lit(None).cast("bigint").alias("contrato_id"), F.lit(None).cast("string").alias("data"),
-                         F.lit(None).cast("string").alias("valor"), "arquivo", "linha")
+            s = s.select("id", F.lit(None).cast(key_type).alias("contrato_id"), F.lit(None).cast("string").alias("data"),
+                         F.lit(None).cast("string").alias("valor"), *position)
         else:
             date_col = "data_premio" if entity == "premios" else "data_resgate"
-            s = s.select("id", "contrato_id", F.col(date_col).alias("data"), "valor", "arquivo", "linha")
+            s = s.select("id", "contrato_id", F.col(date_col).alias("data"), "valor", *position)
         streams.append(s.withColumn("_entity", F.lit(entity)))
     union = streams[0]
     for s in streams[1:]:
         union = union.unionByName(s)
-    _run(union.writeStream.foreachBatch(lambda df, epoch: route_facts(df, state, epoch)), f"{state}/checkpoint")
+    prepare = _number_fact_lines if fmt == "csv" else (lambda df: df)
+    _run(union.writeStream.foreachBatch(lambda df, epoch: route_facts(prepare(df), state, epoch)),
+         f"{state}/checkpoint")
     return fact_status(spark, state)
 
 

@@ -19,6 +19,7 @@ CASES = [
     (quality.late_arrivals_by_file, quality.LATE_ARRIVALS_BY_FILE_SQL),
     (quality.late_parent_arrivals, quality.LATE_PARENT_ARRIVALS_SQL),
     (quality.repeated_redemptions, quality.REPEATED_REDEMPTIONS_SQL),
+    (quality.redemption_value_by_status, quality.REDEMPTION_VALUE_BY_STATUS_SQL),
 ]
 
 
