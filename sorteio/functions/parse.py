@@ -25,6 +25,16 @@ def is_number_text(c: Column) -> Column:
     return c.rlike(NUMBER_PATTERN)
 
 
+def number_to_decimal(t: Column, precision: int = 12, scale: int = 2) -> Column:
+    """Number text to a decimal rounded half away from zero; NULL on overflow.
+
+    Spark's cast gives NULL for a zero written with a large exponent
+    (``0E40``), so a zero value is taken from the double reading.
+    """
+    exact = t.try_cast(f"decimal({precision},{scale})")
+    return F.coalesce(exact, F.when(t.try_cast("double") == 0, F.lit(0).cast(f"decimal({precision},{scale})")))
+
+
 def parse_amount(c: Column | str, precision: int = 12, scale: int = 2) -> Column:
     """Text to ``decimal(precision, scale)``, rounded half away from zero.
 
@@ -32,7 +42,7 @@ def parse_amount(c: Column | str, precision: int = 12, scale: int = 2) -> Column
     become NULL.
     """
     t = clean_text(c)
-    return F.when(is_number_text(t), t.try_cast(f"decimal({precision},{scale})"))
+    return F.when(is_number_text(t), number_to_decimal(t, precision, scale))
 
 
 def parse_double(c: Column | str) -> Column:

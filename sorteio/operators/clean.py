@@ -83,7 +83,8 @@ def _text_sql(c: str) -> str:
 
 def _amount_sql(c: str) -> str:
     t = _text_sql(c)
-    return f"(CASE WHEN regexp_matches({t}, '{_NUMBER_SQL}') THEN TRY_CAST({t} AS DECIMAL(12,2)) END)"
+    return (f"(CASE WHEN regexp_matches({t}, '{_NUMBER_SQL}') THEN coalesce(TRY_CAST({t} AS DECIMAL(12,2)), "
+            f"CASE WHEN TRY_CAST({t} AS DOUBLE) = 0 THEN CAST(0 AS DECIMAL(12,2)) END) END)")
 
 
 def _date_sql(c: str) -> str:

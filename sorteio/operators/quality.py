@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sorteio.functions import age_band, clean_text, is_number_text, landing_day
+from sorteio.functions.parse import number_to_decimal
 from sorteio.operators.clean import clean
 from sorteio.operators.dedup import ORDER, first_per_key
 
@@ -37,7 +38,7 @@ def amount_failure(raw: Column) -> Column:
     t = clean_text(raw)
     return (F.when(t.isNull(), F.lit(None).cast("string"))
             .when(~is_number_text(t), F.lit("not_a_number"))
-            .when(t.try_cast("decimal(12,2)").isNull(), F.lit("overflow")))
+            .when(number_to_decimal(t).isNull(), F.lit("overflow")))
 
 
 def state_failure(raw: Column) -> Column:

@@ -93,7 +93,7 @@ def approx_distinct_customers_by_month(spark: SparkSession, folder: str, rsd: fl
 def _amount_failure_sql(c: str) -> str:
     t = _text_sql(c)
     return (f"(CASE WHEN {t} IS NULL THEN NULL WHEN NOT regexp_matches({t}, '{_NUMBER_SQL}') THEN 'not_a_number' "
-            f"WHEN TRY_CAST({t} AS DECIMAL(12,2)) IS NULL THEN 'overflow' END)")
+            f"WHEN TRY_CAST({t} AS DECIMAL(12,2)) IS NULL AND TRY_CAST({t} AS DOUBLE) <> 0 THEN 'overflow' END)")
 
 
 TYPE_VIOLATIONS_SQL = "SELECT * FROM (" + " UNION ALL ".join(

@@ -20,7 +20,9 @@ CACHE_COLUMNS = ["series_id", "data", "valor"]
 
 
 def payloads(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "serie_payloads").select("series_id", "fetched_at", "payload")
+    """Landed payloads; the fetch time (stored without a zone) is read as a session timestamp."""
+    return read_table(spark, folder, "serie_payloads").select(
+        F.col("series_id").cast("int"), F.col("fetched_at").cast("timestamp"), "payload")
 
 
 def series_payload_decode(spark: SparkSession, folder: str) -> DataFrame:
