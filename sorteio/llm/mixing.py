@@ -64,12 +64,12 @@ def budgets(supply: Mapping[Path, int], weights: Mapping[Path, float], total: fl
     return {leaf: given[leaf] for leaf in supply}
 
 
-def mix_sources(docs: DataFrame, domain: F.Column, weights: Mapping[Path, float], total_tokens: int | None = None,
+def mix_sources(docs: DataFrame, domain: str, weights: Mapping[Path, float], total_tokens: int | None = None,
                 max_epochs: int = 4, seed: int = 0) -> DataFrame:
     """The selected rows of ``docs`` with their ``epoch``, a row for each epoch it is used in.
 
     ``docs`` needs ``doc_id``, ``text``, ``lang`` and ``source``; all columns are
-    returned, an own column ``epoch`` replaced. ``domain`` is an expression over
+    returned, an own column ``epoch`` replaced. ``domain`` is a SQL expression over
     them. A null domain, language or source is a branch named ``(none)``. A
     document counts a token for every four bytes of text, at least one. Without
     ``total_tokens`` the budget is what one epoch of everything holds. Rows that
@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, domain: F.Column, weights: Mapping[Path, float]
     No more than ``MAX_LEAVES`` leaves are allowed, as the tree is kept in memory.
     """
     spark = docs.sparkSession
-    leaf = [F.coalesce(c.cast("string"), F.lit("(none)")).alias(f"_{n}") for n, c in zip(LEVELS, (domain, F.col("lang"), F.col("source")))]
+    leaf = [F.coalesce(c.cast("string"), F.lit("(none)")).alias(f"_{n}") for n, c in zip(LEVELS, (F.expr(domain), F.col("lang"), F.col("source")))]
     names = [f"_{n}" for n in LEVELS]
     size = F.greatest(F.ceil(F.octet_length(F.coalesce("text", F.lit(""))) / 4), F.lit(1)).cast("long")
     text_hash = F.xxhash64("doc_id", "text")

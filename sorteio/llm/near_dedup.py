@@ -108,7 +108,8 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = points[full].view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
             bucket = mix((bits * _PLACES[:BAND_ROWS]).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             yield pa.RecordBatch.from_pydict({
-                "bucket": bucket.reshape(-1).view(np.int64), "text_id": np.repeat(ids[first:last][full], BANDS)})
+                "bucket": bucket.reshape(-1).view(np.int64), "text_id": np.repeat(ids[first:last][full], BANDS),
+                "size": np.repeat(np.bincount((keys >> _HASH_BITS).astype(np.int64), counts, last - first)[full].astype(np.int64), BANDS)})
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,15 +118,15 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size = left[1] + right[1]
         for first, last in blocks(size[:-1], size[1:], _BLOCK_BYTES):
             sets = [shingles(data[at[first]:at[last]], at[first:last + 1] - at[first]) for data, at in (left, right)]
-            near = np.flatnonzero(overlaps(*sets, last - first) >= SIMILARITY) + first
-            yield pa.RecordBatch.from_arrays([batch.column(c).take(pa.array(near)) for c in ("a", "b")], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, last - first) for c in ("a", "b")), pa.array(overlaps(*sets, last - first))],
+                                             names=["a", "b", "similarity"])
 
 
-def _links(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of text ids whose texts are similar enough."""
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of text ids with the ``similarity`` of their texts."""
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long")
+    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
@@ -133,31 +134,41 @@ def similar_texts(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``text_id`` and ``text``; equal ids must mean equal texts.
     """
-    bands = stored(texts.mapInArrow(_bands, "bucket long, text_id long").distinct(), "bands")
-    shared = bands.groupBy("bucket").agg(F.min("text_id").alias("lead"), F.max("text_id").alias("last"), F.count("*").alias("n")).where("lead < last")
-    members = stored(bands.join(stored(shared, "buckets"), "bucket").select("bucket", "text_id", "lead", "n"), "members")
-    needed = members.select("text_id").distinct()
-    texts = stored(texts.join(needed, "text_id", "left_semi").groupBy("text_id").agg(F.first("text").alias("text")), "texts")
-    links = stored(_links(members.where("text_id <> lead").select(F.col("lead").alias("a"), F.col("text_id").alias("b")).distinct(), texts), "links")
-    members = members.where("text_id <> lead").select("bucket", "text_id")
+    bands = stored(texts.mapInArrow(_bands, "bucket long, text_id long, size long").distinct(), "bands")
+    shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = stored(bands.join(stored(shared, "buckets"), "bucket"), "members")
+    # The original of many copies meets more of them than they meet each other, so it leads first.
+    central = stored(members.groupBy("text_id").agg(F.sum("n").alias("met")), "central")
+    ranked = members.join(central, "text_id").groupBy("bucket").agg(F.max(F.struct("met", "text_id")).alias("lead"))
+    members = stored(members.join(stored(ranked.select("bucket", F.col("lead.text_id").alias("lead")), "leads"), "bucket"), "members")
+    texts = stored(texts.groupBy("text_id").agg(F.first("text").alias("text")).join(central, "text_id", "left_semi"), "texts")
+    members = members.where("text_id <> lead")
+    found = stored(_compared(members.select(F.col("lead").alias("a"), F.col("text_id").alias("b")).distinct(), texts), "compared")
+    classes = stored(connected_components(found.where(F.col("similarity") >= SIMILARITY).select("a", "b")), "classes")
+    members = members.join(found.toDF("lead", "text_id", "to_lead"), ["lead", "text_id"]).select("bucket", "text_id", "size", "to_lead")
     leaders = 1
     while True:
-        classes = stored(connected_components(links), "classes")
         labelled = (members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-                    .select("bucket", "text_id", F.coalesce("root", "text_id").alias("root")))
+                    .select("bucket", "text_id", "size", "to_lead", F.coalesce("root", "text_id").alias("root")))
         mixed = labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where("x < y")
         members = stored(labelled.join(stored(mixed.select("bucket", "n"), "buckets"), "bucket"), "members")
         if members.isEmpty():
             return classes
-        leaders *= 2
+        leaders *= 8
         # About ``leaders`` members of each bucket, others in every pass; all of a small bucket.
         chance = F.pmod(F.xxhash64("text_id", "bucket", F.lit(leaders)), F.lit(1 << 20)) * F.col("n")
         members = members.withColumn("leads", chance < leaders * (1 << 20))
-        lead = members.where("leads").select("bucket", F.col("text_id").alias("a"), F.col("root").alias("root_a"))
-        pairs = (lead.join(members, "bucket").where("root_a <> root and (not leads or a < text_id)")
-                 .select(F.least("a", "text_id").alias("a"), F.greatest("a", "text_id").alias("b")).distinct())
-        links = stored(links.union(_links(pairs, texts)), "links")
-        members = members.where("not leads").select("bucket", "text_id")
+        lead = members.where("leads").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("text_id", "size", "to_lead", "root")))
+        # One minus the similarity is a distance: texts that differ more in their distance to the first leader
+        # than two linked texts can, or more in their size, need no comparison.
+        possible = ((F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a"))
+                    & (F.abs(F.col("to_lead") - F.col("to_lead_a")) <= 1 - SIMILARITY + 1e-9))
+        pairs = (lead.join(members, (lead["bucket"] == members["bucket"]) & (F.col("root_a") != F.col("root"))
+                           & (~F.col("leads") | (F.col("text_id_a") < F.col("text_id"))) & possible)
+                 .select(F.greatest("text_id_a", "text_id").alias("a"), F.least("text_id_a", "text_id").alias("b")).distinct())
+        links = _compared(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b")
+        classes = stored(connected_components(links.union(classes.select("node", "root"))), "classes")
+        members = members.where("not leads").select("bucket", "text_id", "size", "to_lead")
 
 
 def _classified(docs: DataFrame) -> DataFrame:

@@ -21,14 +21,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sorteio.llm.text_bytes import text_buffer
+from sorteio.llm.text_bytes import slices, text_buffer
 from sorteio.llm.tokens import encoder, with_end_id
 from sorteio.session import fresh_location
 
 
 def _pieces(path: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             ids, ends = with_end_id(*encoder(path).encode(*text_buffer(batch.column("text"))), end_id)
             size = np.diff(ends)
             n = -(-size // capacity)

@@ -21,7 +21,7 @@ SEQUENCE_TOKENS = 2048
 NEIGHBOURS = 5
 
 # One source is a bulk crawl; all others are curated collections.
-DOMAIN = F.when(F.col("source") == "src0", "crawl").when(F.col("source").isNotNull(), "curated")
+DOMAIN = "CASE WHEN source = 'src0' THEN 'crawl' WHEN source IS NOT NULL THEN 'curated' END"
 MIX_WEIGHTS = {
     ("crawl",): 0.3, ("curated",): 0.7,
     **{(domain, lang): weight for domain in ("crawl", "curated") for lang, weight in (("en", 0.6), ("de", 0.15), ("fr", 0.15), ("es", 0.1))},
@@ -72,7 +72,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Documents chosen so that domains, languages and sources meet their target weights."""
     docs = _table(spark, folder, "documents")
-    return mix_sources(docs, DOMAIN, MIX_WEIGHTS).select("doc_id", DOMAIN.alias("domain"), "lang", "source", "epoch")
+    return mix_sources(docs, DOMAIN, MIX_WEIGHTS).select("doc_id", F.expr(DOMAIN).alias("domain"), "lang", "source", "epoch")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,6 +31,14 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0]:starts[-1]], starts - starts[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that the texts of ``column`` hold about ``max_bytes``; a longer text stands alone."""
+    for batch in batches:
+        _, offsets = text_buffer(batch.column(column))
+        for first, last in blocks(offsets[:-1], offsets[1:], max_bytes):
+            yield batch.slice(first, last - first)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """A bijective scramble of 64-bit values, so that any of their bits can be used."""
     x = values.astype(np.uint64)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sorteio.llm.text_bytes import text_buffer
+from sorteio.llm.text_bytes import slices, text_buffer
 from sorteio.llm.tokens import encoder, with_end_id
 
 _RANK_BYTES = 64
@@ -77,7 +77,7 @@ def token_at(levels: list[dict[str, bytes]], i: int) -> int:
 def _segments(path: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, written = TaskContext.get().partitionId(), 0
-        for batch in batches:
+        for batch in slices(batches, "text"):
             ids, ends = with_end_id(*encoder(path).encode(*text_buffer(batch.column("text"))), end_id)
             first = 0
             while first < batch.num_rows:

@@ -51,7 +51,7 @@ class CachedEncoder:
     remembered pieces the memory is emptied and filled anew.
     """
 
-    def __init__(self, path: str, max_pieces: int = 2_000_000):
+    def __init__(self, path: str, max_pieces: int = 1_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
