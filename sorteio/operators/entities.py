@@ -8,7 +8,7 @@ aggregated struct cannot be pruned after the fact).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sorteio.operators.clean import clean
 from sorteio.operators.dedup import ORDER, first_per_key
@@ -31,6 +31,13 @@ def contracts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return first_clean(read_landing(spark, folder, "contratos"), "contratos", columns)
 
 
+def current_contracts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Last cleaned row per non-NULL contract id: its state as of the newest landing file."""
+    rows = read_landing(spark, folder, "contratos").where("id is not null")
+    last = rows.groupBy("id").agg(F.max(F.struct(*ORDER, *columns)).alias("last")).select("id", "last.*")
+    return clean(last, "contratos")
+
+
 def prizes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return first_clean(read_landing(spark, folder, "premios"), "premios", columns)
 

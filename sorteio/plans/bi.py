@@ -130,8 +130,11 @@ def bi_schema_setup(spark: SparkSession, folder: str, database: str | None = Non
 
 def bi_load(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Full refresh of the BI model (a new namespace seeded with ``calendario`` when not named)."""
+    calendar = read_table(spark, folder, "calendario")
+    for source, _ in SOURCES.values():
+        read_landing(spark, folder, source)  # a missing input fails before anything is written
     database = database or fresh_database(spark, "bi")
-    setup(spark, database, read_table(spark, folder, "calendario"))
+    setup(spark, database, calendar)
     return refresh(spark, folder, database, _views_database(spark, database))
 
 

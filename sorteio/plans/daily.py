@@ -130,11 +130,10 @@ def _counts_per_day(lines: DataFrame, entity: str) -> DataFrame:
 
 
 def _stage_batch(spark: SparkSession, landing: dict[str, DataFrame], database: str, days: list, batch: str) -> None:
-    lo, hi = days[0], days[-1]
     avail: dict[str, DataFrame] = {}
     counts = []
     for entity in ENTITY_ORDER:
-        window = landing[entity].where(landing_day("arquivo").between(F.lit(lo), F.lit(hi)))
+        window = landing[entity].where(landing_day("arquivo").isin(days))
         stored = star.stored_ids(spark, database, TARGET[entity])
         parent_avail = None
         if entity in REFERENCES:

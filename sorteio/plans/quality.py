@@ -63,7 +63,7 @@ def repeated_redemptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def redemption_value_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Redemption rows, amounts and redeemed contracts per current contract status."""
-    return quality.redemption_value_by_status(entities.contracts(spark, folder, "status"),
+    return quality.redemption_value_by_status(entities.current_contracts(spark, folder, "status"),
                                               entities.redemptions(spark, folder, "contrato_id", "valor"))
 
 
@@ -180,10 +180,10 @@ SELECT r.contrato_id, r.resgates, r.valor_total, r.first_date, r.last_date, c.st
   FROM first_resgates WHERE contrato_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 2) r
 LEFT JOIN first_contratos c ON r.contrato_id = c.id"""
 
-REDEMPTION_VALUE_BY_STATUS_SQL = FIRST_CLEAN_CTES_SQL + """
+REDEMPTION_VALUE_BY_STATUS_SQL = FIRST_CLEAN_CTES_SQL + f""", last_contratos AS (
+SELECT id, {_text_sql('status')} AS status FROM (SELECT *, row_number() OVER (
+  PARTITION BY id ORDER BY arquivo DESC, linha DESC, status DESC NULLS LAST) AS _rn FROM contratos WHERE id IS NOT NULL) WHERE _rn = 1)
 SELECT c.status, CAST(count(*) AS BIGINT) AS resgates, CAST(sum(r.valor) AS DECIMAL(22,2)) AS valor_resgates,
        CAST(count(DISTINCT r.contrato_id) AS BIGINT) AS contratos
-FROM first_resgates r LEFT JOIN first_contratos c ON r.contrato_id = c.id
+FROM first_resgates r LEFT JOIN last_contratos c ON r.contrato_id = c.id
 GROUP BY c.status"""
-
-__all__ = ["_ISO_SQL", "_amount_sql"]

@@ -26,11 +26,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="sorteio-tests-")
     extra = {"spark.sql.shuffle.partitions": "8",
              "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-             "spark.driver.memory": "4g"}
+             "spark.driver.memory": "4g",
+             "spark.checkpoint.dir": f"{scratch}/shared"}
     session = build_session("local[4]", "sorteio-tests", extra)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{scratch}/shared")
-    session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -69,3 +69,37 @@ def test_setup_is_idempotent_and_evolves_old_tables(spark, sf_small):
     assert ("fact_contrato", 7, "rentabilidade_estim", "decimal(10,6)", True) in cols
     row = spark.table(star.name(db, "dim_cliente")).first()
     assert row.nome == "Ana" and row.idade is None
+
+
+def _landing(spark, folder, customers, contracts):
+    """Made-up clean landing rows: customers by id, contracts as (id, customer)."""
+    spark.createDataFrame([(i, f"Name {i}", "SP", 30, "26–35", "1000.00", "2024-01-01", None, "clientes_20240102_001.csv", i) for i in customers],
+                          "id long, nome string, estado string, idade int, faixa_etaria string, renda_mensal string, data_inicio string, "
+                          "cpf_cnpj string, arquivo string, linha long").write.parquet(f"{folder}/clientes.parquet")
+    spark.createDataFrame([(i, c, "100.00", "2024-01-01", "ATIVO", "Mensal", "contratos_20240102_001.csv", i) for i, c in contracts],
+                          "id long, cliente_id long, valor_mensal string, data_inicio string, status string, tipo_titulo string, "
+                          "arquivo string, linha long").write.parquet(f"{folder}/contratos.parquet")
+    for entity, date in (("premios", "data_premio"), ("resgates", "data_resgate")):
+        spark.createDataFrame([(i, i, "2024-02-01", "10.00", f"{entity}_20240202_001.csv", i) for i, _ in contracts],
+                              f"id long, contrato_id long, {date} string, valor string, arquivo string, linha long").write.parquet(f"{folder}/{entity}.parquet")
+    return folder
+
+
+def test_loading_again_with_new_contracts_of_stored_customers(spark, tmp_path):
+    db = fresh_name("test_star")
+    first = _landing(spark, f"{tmp_path}/1", [1, 2], [(10, 1)])
+    second = _landing(spark, f"{tmp_path}/2", [1, 2], [(10, 1), (11, 1), (12, 2)])
+    for folder, ids in ((first, [10]), (second, [10, 11, 12]), (second, [10, 11, 12])):
+        assert warehouse.load(spark, folder, db).count() == 0
+        for table in ("fact_contrato", "fact_premio", "fact_resgate"):
+            assert sorted(r.id for r in spark.table(star.name(db, table)).collect()) == ids
+        assert spark.table(star.name(db, "kpi_contribuicoes_mensais")).agg(F.sum("total_mensal")).first()[0] == 100 * len(ids)
+
+
+def test_quarantine_rerun_stores_rejects_once(spark, tmp_path):
+    db = fresh_name("test_star")
+    folder = _landing(spark, f"{tmp_path}/1", [1], [(10, 1), (11, 99)])
+    for _ in range(2):
+        warehouse.load_with_quarantine(spark, folder, db)
+        assert spark.table(star.name(db, star.REJECTS)).where("id = 11 and table_name = 'contratos'").count() == 1
+        assert [r.id for r in spark.table(star.name(db, "fact_contrato")).collect()] == [10]
