@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, functions as F
 from sorteio.llm.components import stored
 from sorteio.llm.vectors import cluster, lists, matrix, nearest, sample_rows, scan_cells, squared_distances, usable_vectors
 
-SAMPLE, LISTS = 16_384, 64
+SAMPLE, LISTS, LIST_VECTORS = 16_384, 64, 256
 COPIES, COPY_RATIO = 2, 1.02
 NEIGHBOURS = 12
-READ_RATIO = 1.15
+READ_RATIO = 1.12
 
 
 class CentreGraph:
@@ -78,7 +78,7 @@ def nearest_by_cosine(vectors: DataFrame, is_query: F.Column, k: int) -> DataFra
     sample = sample_rows(index, SAMPLE)
     if not len(sample):
         return index.selectExpr("vec_id query_id", "0 rank", "vec_id", "0D score")
-    centres = cluster(_unit(sample), max(1, min(LISTS, len(sample) // 8)), balanced=True)
+    centres = cluster(_unit(sample), max(1, min(LISTS, len(sample) // LIST_VECTORS)), balanced=True)
     graph = CentreGraph(centres)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
