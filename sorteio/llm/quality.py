@@ -19,14 +19,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sorteio.llm.text_bytes import blocks, running_hash, span_hashes, text_buffer, words
+from sorteio.llm.text_bytes import blocks, running_hash, slices, span_hashes, text_buffer, words
 
 # The classifiers are fitted on at most so many documents of either kind.
 LABELLED, UNLABELLED = 12_000, 12_000
 ROUNDS, SURE, TAKEN = 5, 0.98, 1_000
 KEEP_FROM = 0.5
 
-_BLOCK_BYTES = 2 << 20
+_BLOCK_BYTES = 1 << 20
 _KINDS = 16
 _META = 64
 
@@ -198,12 +198,11 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
         return docs.select("*", *(F.lit(None).cast("double").alias(n) for n in names))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                views = _views(batch)
-                each = _chance(model.scores(views))
-                yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (each[:, 0], each[:, 1], model.combined(views)))],
-                                                 names=[*batch.schema.names, *names])
+        for batch in slices(batches, "text"):
+            views = _views(batch)
+            each = _chance(model.scores(views))
+            yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (each[:, 0], each[:, 1], model.combined(views)))],
+                                             names=[*batch.schema.names, *names])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
     return docs.mapInArrow(score, schema + "".join(f", {n} double" for n in names))
