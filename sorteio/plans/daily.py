@@ -33,7 +33,7 @@ from sorteio.functions import landing_day, month_start
 from sorteio.operators.clean import clean
 from sorteio.operators.quality import AMOUNT_COLUMNS, REFERENCES, amount_failure, state_failure
 from sorteio.plans import star
-from sorteio.plans.star import ENTITY_ORDER, OUTCOMES, REJECTS, TARGET, name
+from sorteio.plans.star import ENTITY_ORDER, OUTCOMES, TARGET, name
 from sorteio.session import fresh_database, fresh_location
 from sorteio.sources import tables
 from sorteio.sources.landing import read_landing

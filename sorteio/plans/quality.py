@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from sorteio.functions import month_start
 from sorteio.operators import entities, quality
 from sorteio.operators.clean import (
-    FIRST_CLEAN_CTES_SQL, _ISO_SQL, _NUMBER_SQL, _amount_sql, _clean_select_sql, _date_sql, _text_sql,
+    FIRST_CLEAN_CTES_SQL, _NUMBER_SQL, _clean_select_sql, _date_sql, _text_sql,
 )
 from sorteio.sources.landing import read_landing
 
