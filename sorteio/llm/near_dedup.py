@@ -8,11 +8,12 @@ two documents agree in it with a probability equal to their weighted Jaccard
 similarity. Processes are followed only as long as they can still lower a
 component, so the work per document is its shingles plus a constant.
 
-Documents that share a band of components are candidates. In each bucket a few
-leaders are compared with the members that no known link connects to them yet,
-by the exact overlap. A member that has led is done in its bucket, and the
-number of leaders doubles each time, so every candidate pair is either compared
-or known to be in one class, while a bucket full of copies is done at once.
+Documents that share a band of components are candidates. Each bucket has a
+leader, and its members are compared with it by the exact overlap, so a bucket
+full of copies is done at once. Two members that no link connects yet can only
+be similar if they differ from their leader in the same places. A join on these
+differences finds such pairs, and they are compared too; no candidate pair that
+could be a link is left out.
 """
 
 from __future__ import annotations
@@ -108,25 +109,75 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             bits = points[full].view(np.uint64).reshape(-1, BANDS, BAND_ROWS)
             bucket = mix((bits * _PLACES[:BAND_ROWS]).sum(2, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64))
             yield pa.RecordBatch.from_pydict({
-                "bucket": bucket.reshape(-1).view(np.int64), "text_id": np.repeat(ids[first:last][full], BANDS),
-                "size": np.repeat(np.bincount((keys >> _HASH_BITS).astype(np.int64), counts, last - first)[full].astype(np.int64), BANDS)})
+                "bucket": bucket.reshape(-1).view(np.int64), "text_id": np.repeat(ids[first:last][full], BANDS)})
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _shingled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[tuple[np.ndarray, np.ndarray]]]]:
+    """Small slices of rows with ``text_a`` and ``text_b``, and the shingles of both columns."""
     for batch in batches:
-        left, right = (text_buffer(batch.column(c)) for c in ("text_a", "text_b"))
-        size = left[1] + right[1]
+        sides = [text_buffer(batch.column(c)) for c in ("text_a", "text_b")]
+        size = sides[0][1] + sides[1][1]
         for first, last in blocks(size[:-1], size[1:], _BLOCK_BYTES):
-            sets = [shingles(data[at[first]:at[last]], at[first:last + 1] - at[first]) for data, at in (left, right)]
-            yield pa.RecordBatch.from_arrays([*(batch.column(c).slice(first, last - first) for c in ("a", "b")), pa.array(overlaps(*sets, last - first))],
-                                             names=["a", "b", "similarity"])
+            yield (batch.slice(first, last - first),
+                   [shingles(data[at[first]:at[last]], at[first:last + 1] - at[first]) for data, at in sides])
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` of text ids with the ``similarity`` of their texts."""
+def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows, sets in _shingled(batches):
+        yield pa.RecordBatch.from_arrays([rows.column("a"), rows.column("b"), pa.array(overlaps(*sets, rows.num_rows))],
+                                         names=["a", "b", "similarity"])
+
+
+def differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and hash of every shingle copy that only one of the i-th texts of ``a`` and ``b`` holds.
+
+    They are sorted by text; what ``a`` lacks comes first, then by hash.
+    """
+    keys = np.union1d(a[0], b[0])
+    held = np.zeros((2, len(keys)), np.int64)
+    for row, (own, counts) in zip(held, (a, b)):
+        row[np.searchsorted(keys, own)] = counts
+    low, extra = held.min(0), np.abs(held[0] - held[1])
+    copy = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra - low, extra)
+    hashes = mix(np.repeat(keys << np.uint64(64) - _HASH_BITS, extra) + copy.astype(np.uint64))
+    text = np.repeat((keys >> _HASH_BITS).astype(np.int64), extra)
+    order = np.lexsort((hashes, np.repeat(held[0] > held[1], extra), text))
+    return text[order], hashes[order]
+
+
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Differences of ``text_b`` from its leader ``text_a``, each with how many follow from it on (``left``).
+
+    Two texts are similar if they share at least the sum of their ``need`` of these.
+    That of a text unlike its leader is above ``slack``, that of any text at least
+    ``-slack``, so the last differences of a text need no row.
+    """
+    share = (1 - SIMILARITY) / (1 + SIMILARITY)
+    for rows, (lead, own) in _shingled(batches):
+        n = rows.num_rows
+        size_a, size_b = (np.bincount((k >> _HASH_BITS).astype(np.int64), c, n) for k, c in (lead, own))
+        text, hashes = differences(lead, own)
+        count = np.bincount(text, minlength=n)
+        left = np.cumsum(count)[text] - np.arange(len(text))
+        need, slack = (count - share * size_b) / 2, share * size_a / 2
+        apart = rows.column("apart").to_numpy(zero_copy_only=False)
+        on = left >= (need + np.where(apart, -slack, slack))[text] - 1e-6
+        text, hashes, left = text[on], hashes[on], left[on]
+        leads = rows.column("a").to_numpy().view(np.uint64)
+        yield pa.RecordBatch.from_pydict({
+            "mark": mix(hashes ^ leads[text]).view(np.int64), "text_id": rows.column("b").to_numpy()[text],
+            "root": rows.column("root").to_numpy()[text], "apart": apart[text], "left": left, "need": need[text]})
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     for side in ("a", "b"):
         pairs = pairs.join(texts.select(F.col("text_id").alias(side), F.col("text").alias(f"text_{side}")), side)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
+    return pairs
+
+
+def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` of text ids with the ``similarity`` of their texts."""
+    return _with_texts(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(_compare, "a long, b long, similarity double")
 
 
 def similar_texts(texts: DataFrame) -> DataFrame:
@@ -134,7 +185,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``text_id`` and ``text``; equal ids must mean equal texts.
     """
-    bands = stored(texts.mapInArrow(_bands, "bucket long, text_id long, size long").distinct(), "bands")
+    bands = stored(texts.mapInArrow(_bands, "bucket long, text_id long").distinct(), "bands")
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(stored(shared, "buckets"), "bucket"), "members")
     # The original of many copies meets more of them than they meet each other, so it leads first.
@@ -142,33 +193,32 @@ def similar_texts(texts: DataFrame) -> DataFrame:
     ranked = members.join(central, "text_id").groupBy("bucket").agg(F.max(F.struct("met", "text_id")).alias("lead"))
     members = stored(members.join(stored(ranked.select("bucket", F.col("lead.text_id").alias("lead")), "leads"), "bucket"), "members")
     texts = stored(texts.groupBy("text_id").agg(F.first("text").alias("text")).join(central, "text_id", "left_semi"), "texts")
-    members = members.where("text_id <> lead")
-    found = stored(_compared(members.select(F.col("lead").alias("a"), F.col("text_id").alias("b")).distinct(), texts), "compared")
-    classes = stored(connected_components(found.where(F.col("similarity") >= SIMILARITY).select("a", "b")), "classes")
-    members = members.join(found.toDF("lead", "text_id", "to_lead"), ["lead", "text_id"]).select("bucket", "text_id", "size", "to_lead")
-    leaders = 1
-    while True:
-        labelled = (members.join(classes.withColumnRenamed("node", "text_id"), "text_id", "left")
-                    .select("bucket", "text_id", "size", "to_lead", F.coalesce("root", "text_id").alias("root")))
-        mixed = labelled.groupBy("bucket").agg(F.min("root").alias("x"), F.max("root").alias("y"), F.count("*").alias("n")).where("x < y")
-        members = stored(labelled.join(stored(mixed.select("bucket", "n"), "buckets"), "bucket"), "members")
-        if members.isEmpty():
-            return classes
-        leaders *= 8
-        # About ``leaders`` members of each bucket, others in every pass; all of a small bucket.
-        chance = F.pmod(F.xxhash64("text_id", "bucket", F.lit(leaders)), F.lit(1 << 20)) * F.col("n")
-        members = members.withColumn("leads", chance < leaders * (1 << 20))
-        lead = members.where("leads").select("bucket", *(F.col(c).alias(f"{c}_a") for c in ("text_id", "size", "to_lead", "root")))
-        # One minus the similarity is a distance: texts that differ more in their distance to the first leader
-        # than two linked texts can, or more in their size, need no comparison.
-        possible = ((F.least("size", "size_a") >= SIMILARITY * F.greatest("size", "size_a"))
-                    & (F.abs(F.col("to_lead") - F.col("to_lead_a")) <= 1 - SIMILARITY + 1e-9))
-        pairs = (lead.join(members, (lead["bucket"] == members["bucket"]) & (F.col("root_a") != F.col("root"))
-                           & (~F.col("leads") | (F.col("text_id_a") < F.col("text_id"))) & possible)
-                 .select(F.greatest("text_id_a", "text_id").alias("a"), F.least("text_id_a", "text_id").alias("b")).distinct())
-        links = _compared(pairs, texts).where(F.col("similarity") >= SIMILARITY).select("a", "b")
-        classes = stored(connected_components(links.union(classes.select("node", "root"))), "classes")
-        members = members.where("not leads").select("bucket", "text_id", "size", "to_lead")
+    led = members.where("text_id <> lead").select(F.col("lead").alias("a"), F.col("text_id").alias("b")).distinct()
+    found = stored(_compared(led, texts), "compared")
+    links = found.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    classes = stored(connected_components(links), "classes")
+    more = stored(_compared(_possible_links(found.select("a", "b"), classes, texts), texts), "compared")
+    more = more.where(F.col("similarity") >= SIMILARITY).select("a", "b")
+    return classes if more.isEmpty() else connected_components(more.union(classes.select("node", "root")))
+
+
+def _possible_links(led: DataFrame, classes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Pairs of texts with the same leader and different classes that may be similar.
+
+    ``led`` holds leaders ``a`` and their members ``b``.
+    """
+    for side, name in (("a", "root_a"), ("b", "root")):
+        led = (led.join(classes.select(F.col("node").alias(side), F.col("root").alias(name)), side, "left")
+               .withColumn(name, F.coalesce(name, side)))
+    led = stored(led.withColumn("apart", F.col("root_a") != F.col("root")), "led")
+    open_groups = led.groupBy("a").agg(F.count("*").alias("n"), F.max("apart").alias("some")).where("some and n > 1")
+    led = led.join(stored(open_groups.select("a"), "open"), "a").select("a", "b", "root", "apart")
+    marks = stored(_with_texts(led, texts).select("a", "b", "root", "apart", "text_a", "text_b").mapInArrow(
+        _marks, "mark long, text_id long, root long, apart boolean, left long, need double"), "marks")
+    x, y = marks.alias("x"), marks.where("apart").alias("y")
+    return (x.join(y, F.expr("""x.mark = y.mark AND x.root <> y.root AND (NOT x.apart OR x.text_id < y.text_id)
+                                AND least(x.left, y.left) >= x.need + y.need - 1e-6"""))
+            .select(F.greatest("x.text_id", "y.text_id").alias("a"), F.least("x.text_id", "y.text_id").alias("b")).distinct())
 
 
 def _classified(docs: DataFrame) -> DataFrame:

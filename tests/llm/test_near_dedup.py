@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 from sorteio.llm.components import connected_components
-from sorteio.llm.near_dedup import drop_near_duplicates, near_duplicates, shingles, signatures
+from sorteio.llm.near_dedup import differences, drop_near_duplicates, near_duplicates, shingles, signatures
 from sorteio.llm.text_bytes import text_buffer
 
 
@@ -64,6 +64,33 @@ def test_classes_equal_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(size)
 
 
+def test_links_between_texts_unlike_their_original(spark):
+    rng = np.random.default_rng(11)
+    words = [f"w{i}" for i in range(5000)]
+
+    def edited(text, places):
+        text = list(text)
+        for at in rng.choice(len(text), places, replace=False):
+            text[at] = rng.choice(words)
+        return text
+
+    original = list(rng.choice(words, 150))
+    copies = [edited(original, n) for n in rng.integers(1, 11, 60)]
+    copies += [edited(copies[i], 2) for i in range(0, 60, 6)]
+    texts = [" ".join(t) for t in [original, *copies]]
+    expected = _classes(texts)
+    assert 1 < len(set(expected.values())) < 61
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == expected
+
+
+def test_differences_are_those_of_multisets():
+    a, b = "x y z u v " * 4 + "p q r s t", "x y z u v " * 2 + "k l m n o p q r s t"
+    text, hashes = differences(*(shingles(*text_buffer(pa.array(["same words here", t]))) for t in (a, b)))
+    assert set(text.tolist()) == {1} and len(set(hashes.tolist())) == len(hashes)
+    assert len(hashes) == sum(((_bag(a) - _bag(b)) + (_bag(b) - _bag(a))).values())
+
+
 def test_repeated_rows_null_ids_and_no_rows(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "other"), (None, "z"), (None, "z"), (None, None)], "doc_id long, text string")
     assert near_duplicates(docs).count() == 6
