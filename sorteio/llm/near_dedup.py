@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 from sorteio.llm.components import connected_components, stored
-from sorteio.llm.text_bytes import blocks, mix, running_hash, span_hashes, text_buffer, words
+from sorteio.llm.text_bytes import blocks, in_small_batches, mix, running_hash, span_hashes, text_buffer, words
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -185,7 +185,7 @@ def similar_texts(texts: DataFrame) -> DataFrame:
 
     ``texts`` has ``text_id`` and ``text``; equal ids must mean equal texts.
     """
-    bands = stored(texts.mapInArrow(_bands, "bucket long, text_id long").distinct(), "bands")
+    bands = stored(in_small_batches(texts).mapInArrow(_bands, "bucket long, text_id long").distinct(), "bands")
     shared = bands.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
     members = stored(bands.join(stored(shared, "buckets"), "bucket"), "members")
     # The original of many copies meets more of them than they meet each other, so it leads first.

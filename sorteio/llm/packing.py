@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
-from sorteio.llm.text_bytes import slices, text_buffer
+from sorteio.llm.text_bytes import in_small_batches, slices, text_buffer
 from sorteio.llm.tokens import encoder, with_end_id
 from sorteio.session import fresh_location
 
@@ -55,7 +55,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     one piece that holds only ``end_id``. ``token_ids`` holds little-endian
     32-bit ids. Repeated rows give repeated pieces.
     """
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(_pieces(tokenizer, capacity, end_id),
                         "doc_id long, piece int, start long, length long, token_ids binary"))
 

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from sorteio.llm.text_bytes import blocks, running_hash, slices, span_hashes, text_buffer, words
+from sorteio.llm.text_bytes import blocks, in_small_batches, running_hash, slices, span_hashes, text_buffer, words
 
 # The classifiers are fitted on at most so many documents of either kind.
 LABELLED, UNLABELLED = 12_000, 12_000
@@ -158,7 +158,7 @@ def _gathered(docs: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarra
                 yield pa.RecordBatch.from_pydict({"text": pa.array([r.tobytes() for r in text]), "page": pa.array([r.tobytes() for r in page]),
                                                   "label": batch.column("label")})
 
-    rows = docs.mapInArrow(measure, "text binary, page binary, label int").toArrow()
+    rows = in_small_batches(docs).mapInArrow(measure, "text binary, page binary, label int").toArrow()
     views = tuple(np.frombuffer(b"".join(rows[c].to_pylist()), np.float32).reshape(len(rows), width)
                   for c, width in (("text", _KINDS**2 + 4), ("page", _META + 3)))
     return views, np.array(rows["label"].to_pylist(), np.float64)
@@ -205,7 +205,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:
                                              names=[*batch.schema.names, *names])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return docs.mapInArrow(score, schema + "".join(f", {n} double" for n in names))
+    return in_small_batches(docs).mapInArrow(score, schema + "".join(f", {n} double" for n in names))
 
 
 def keeps() -> F.Column:

@@ -22,6 +22,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
+from sorteio.llm.text_bytes import in_small_batches
+
 # What counts as a secret, and from how many characters on.
 PATTERNS = (
     ("assign", re.compile(r"""((?ai:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""), 2, 12),
@@ -219,7 +221,7 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     tell of the open secrets, ``spans`` of the encoded ones as well. A null text
     counts as empty; repeated rows give repeated results.
     """
-    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
             .mapInArrow(_scan_batches, "doc_id long, " + ", ".join(f"n_{k} long" for k in KINDS) + ", base_spans string, spans string"))
 
 
@@ -230,4 +232,4 @@ def redact_documents(docs: DataFrame) -> DataFrame:
             texts = [redact(t, scan(t)[1]) for t in batch.column("text").to_pylist()]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
 
-    return docs.mapInArrow(clean, docs.schema)
+    return in_small_batches(docs).mapInArrow(clean, docs.schema)
