@@ -32,7 +32,7 @@ SIMILARITY = 0.8
 # A pair at the threshold misses all bands with a probability of 1.5e-5.
 BANDS, BAND_ROWS = 28, 5
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 _HASH_BITS = np.uint64(48)
 _PLACES = np.random.default_rng(7).integers(1, 2**63, 16, dtype=np.uint64) | np.uint64(1)
 

@@ -26,7 +26,7 @@ LABELLED, UNLABELLED = 12_000, 12_000
 ROUNDS, SURE, TAKEN = 5, 0.98, 1_000
 KEEP_FROM = 0.5
 
-_BLOCK_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 18
 _KINDS = 16
 _META = 64
 
