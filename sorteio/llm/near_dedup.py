@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from sorteio.llm.components import connected_components, stored
 from sorteio.llm.text_bytes import blocks, in_small_batches, mix, running_hash, span_hashes, text_buffer, words
@@ -129,10 +129,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and hash of every shingle copy that only one of the i-th texts of ``a`` and ``b`` holds.
-
-    They are sorted by text; what ``a`` lacks comes first, then by hash.
-    """
+    """Text number and hash of every shingle copy that only one of the i-th texts of ``a`` and ``b`` holds."""
     keys = np.union1d(a[0], b[0])
     held = np.zeros((2, len(keys)), np.int64)
     for row, (own, counts) in zip(held, (a, b)):
@@ -140,17 +137,14 @@ def differences(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarra
     low, extra = held.min(0), np.abs(held[0] - held[1])
     copy = np.arange(extra.sum()) - np.repeat(np.cumsum(extra) - extra - low, extra)
     hashes = mix(np.repeat(keys << np.uint64(64) - _HASH_BITS, extra) + copy.astype(np.uint64))
-    text = np.repeat((keys >> _HASH_BITS).astype(np.int64), extra)
-    order = np.lexsort((hashes, np.repeat(held[0] > held[1], extra), text))
-    return text[order], hashes[order]
+    return np.repeat((keys >> _HASH_BITS).astype(np.int64), extra), hashes
 
 
 def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Differences of ``text_b`` from its leader ``text_a``, each with how many follow from it on (``left``).
+    """Differences of ``text_b`` from its leader ``text_a``, with their number (``count``).
 
     Two texts are similar if they share at least the sum of their ``need`` of these.
-    That of a text unlike its leader is above ``slack``, that of any text at least
-    ``-slack``, so the last differences of a text need no row.
+    That of a text unlike its leader is above ``slack``, that of any text at least ``-slack``.
     """
     share = (1 - SIMILARITY) / (1 + SIMILARITY)
     for rows, (lead, own) in _shingled(batches):
@@ -158,15 +152,10 @@ def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size_a, size_b = (np.bincount((k >> _HASH_BITS).astype(np.int64), c, n) for k, c in (lead, own))
         text, hashes = differences(lead, own)
         count = np.bincount(text, minlength=n)
-        left = np.cumsum(count)[text] - np.arange(len(text))
         need, slack = (count - share * size_b) / 2, share * size_a / 2
-        apart = rows.column("apart").to_numpy(zero_copy_only=False)
-        on = left >= (need + np.where(apart, -slack, slack))[text] - 1e-6
-        text, hashes, left = text[on], hashes[on], left[on]
-        leads = rows.column("a").to_numpy().view(np.uint64)
-        yield pa.RecordBatch.from_pydict({
-            "mark": mix(hashes ^ leads[text]).view(np.int64), "text_id": rows.column("b").to_numpy()[text],
-            "root": rows.column("root").to_numpy()[text], "apart": apart[text], "left": left, "need": need[text]})
+        own = {c: rows.column(c).to_numpy(zero_copy_only=False)[text] for c in ("a", "b", "root", "apart")}
+        yield pa.RecordBatch.from_pydict({"mark": mix(hashes ^ own["a"].view(np.uint64)).view(np.int64), **own,
+                                          "count": count[text], "need": need[text], "slack": slack[text]})
 
 
 def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -214,11 +203,18 @@ def _possible_links(led: DataFrame, classes: DataFrame, texts: DataFrame) -> Dat
     open_groups = led.groupBy("a").agg(F.count("*").alias("n"), F.max("apart").alias("some")).where("some and n > 1")
     led = led.join(stored(open_groups.select("a"), "open"), "a").select("a", "b", "root", "apart")
     marks = stored(_with_texts(led, texts).select("a", "b", "root", "apart", "text_a", "text_b").mapInArrow(
-        _marks, "mark long, text_id long, root long, apart boolean, left long, need double"), "marks")
+        _marks, "mark long, a long, b long, root long, apart boolean, count long, need double, slack double"), "marks")
+    # Rarest first: the first difference that two similar texts share has all others that they share after it,
+    # so the last ones of a text need no row, and common ones seldom bring two texts together.
+    rarest = Window.partitionBy("a", "b").orderBy("met", "mark")
+    marks = (marks.join(stored(marks.groupBy("mark").agg(F.count("*").alias("met")).where("met > 1"), "met"), "mark", "left")
+             .withColumn("met", F.coalesce("met", F.lit(1))).withColumn("left", F.col("count") + 1 - F.row_number().over(rarest))
+             .where("met > 1 AND left >= need + if(apart, -slack, slack) - 1e-6"))
+    marks = stored(marks.select("mark", "b", "root", "apart", "left", "need"), "marks")
     x, y = marks.alias("x"), marks.where("apart").alias("y")
-    return (x.join(y, F.expr("""x.mark = y.mark AND x.root <> y.root AND (NOT x.apart OR x.text_id < y.text_id)
+    return (x.join(y, F.expr("""x.mark = y.mark AND x.root <> y.root AND (NOT x.apart OR x.b < y.b)
                                 AND least(x.left, y.left) >= x.need + y.need - 1e-6"""))
-            .select(F.greatest("x.text_id", "y.text_id").alias("a"), F.least("x.text_id", "y.text_id").alias("b")).distinct())
+            .select(F.greatest("x.b", "y.b").alias("a"), F.least("x.b", "y.b").alias("b")).distinct())
 
 
 def _classified(docs: DataFrame) -> DataFrame:
