@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sorteio.llm.components import stored
 from sorteio.llm.mixing import mix_sources
 from sorteio.llm.near_dedup import drop_near_duplicates
-from sorteio.llm.packing import pack, tokenize_pieces
+from sorteio.llm.packing import pack_texts
 from sorteio.llm.quality import fit_quality, keeps, score_quality
 from sorteio.llm.queries import DOMAIN, MIX_WEIGHTS, SEQUENCE_TOKENS
 from sorteio.llm.secret_scan import redact_documents
@@ -42,7 +42,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of all documents, packed into sequences."""
-    return pack(tokenize_pieces(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0), SEQUENCE_TOKENS)
+    return pack_texts(docs, tokenizer_file("word_bpe_49k.json"), SEQUENCE_TOKENS, end_id=0)
 
 
 STAGES = [

@@ -25,10 +25,14 @@ from sorteio.llm.text_bytes import in_small_batches, slices, text_buffer
 from sorteio.llm.tokens import encoder, with_end_id
 from sorteio.session import fresh_location
 
+_SLICE_BYTES = 1 << 19
+_PIECES = "doc_id long, piece int, start long, length long, token_ids binary"
+_NUMBERS = "_task long, _rank long"
+
 
 def _pieces(path: str, capacity: int, end_id: int):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", _SLICE_BYTES):
             ids, ends = with_end_id(*encoder(path).encode(*text_buffer(batch.column("text"))), end_id)
             size = np.diff(ends)
             n = -(-size // capacity)
@@ -55,9 +59,11 @@ def tokenize_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int)
     one piece that holds only ``end_id``. ``token_ids`` holds little-endian
     32-bit ids. Repeated rows give repeated pieces.
     """
-    return (in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(_pieces(tokenizer, capacity, end_id),
-                        "doc_id long, piece int, start long, length long, token_ids binary"))
+    return _texts(docs).mapInArrow(_pieces(tokenizer, capacity, end_id), _PIECES)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return in_small_batches(docs).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
 
 class PackingPlan:
@@ -165,10 +171,21 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     carried along. Sequences are filled from offset 0 without gaps; equal pieces
     are packed one by one. No pieces give an empty result.
     """
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
+    return _placed(pieces.mapInArrow(_number, f"{schema}, {_NUMBERS}"), schema, capacity)
+
+
+def pack_texts(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+    """``pack`` of ``tokenize_pieces``, with both steps in one Python worker per task to save memory."""
+    cut = _pieces(tokenizer, capacity, end_id)
+    return _placed(_texts(docs).mapInArrow(lambda batches: _number(cut(batches)), f"{_PIECES}, {_NUMBERS}"), _PIECES, capacity)
+
+
+def _placed(pieces: DataFrame, schema: str, capacity: int) -> DataFrame:
+    """Places for numbered pieces; ``schema`` describes their columns without the numbers."""
     spark = pieces.sparkSession
     path = fresh_location(spark, "packing")
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    pieces.mapInArrow(_number, f"{schema}, _task long, _rank long").write.parquet(path)
+    pieces.write.parquet(path)
     numbered = spark.read.parquet(path)
     counts = numbered.groupBy("length", "_task").agg(F.count("*").alias("n"))
     by_length = {r["length"]: r["n"] for r in counts.groupBy("length").agg(F.sum("n").alias("n")).collect()}
@@ -178,7 +195,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     before = Window.partitionBy("length").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.select("length", "_task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_before"))
 
-    names = pieces.columns
+    names = [c for c in pieces.columns if c not in ("_task", "_rank")]
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -33,12 +33,12 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def in_small_batches(docs: DataFrame) -> DataFrame:
-    """``docs``, after limiting the session's Arrow batches to 4 MB.
+    """``docs``, after limiting the session's Arrow batches to 1 MB.
 
     A task holds several copies of a batch outside the heap, and with long texts
     the usual limits allow far larger ones. A longer text stands alone.
     """
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20)
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 1 << 20)
     return docs
 
 

@@ -18,8 +18,8 @@ from sorteio.llm.text_bytes import blocks, mix, running_hash, span_hashes
 # UTF-8 codes, as big-endian numbers, of the white space outside ASCII.
 _WIDE_SPACE_2 = np.array([0xC285, 0xC2A0])
 _WIDE_SPACE_3 = np.array([0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080])
-_BLOCK_BYTES = 2 << 20
-_WORDS_AT_ONCE = 20_000
+_BLOCK_BYTES = 1 << 18
+_WORDS_AT_ONCE = 2_000
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

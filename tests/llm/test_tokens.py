@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from sorteio.llm.packing import PackingPlan, pack, tokenize_pieces
+from sorteio.llm.packing import PackingPlan, pack, pack_texts, tokenize_pieces
 from sorteio.llm.text_bytes import text_buffer
 from sorteio.llm.token_codes import (
     decode_levels, encode_levels, read_document_digests, token_at, write_token_codes,
@@ -66,6 +66,7 @@ def test_pieces_are_packed_without_gaps_or_overlap(spark):
     docs = _documents(spark, [(i, t, "x", 1) for i, t in enumerate(TEXTS * 4)]).repartition(5)
     tokenizer = tokenizer_file("word_bpe_49k.json")
     rows = pack(tokenize_pieces(docs, tokenizer, 64, end_id=0), 64).collect()
+    assert sorted(pack_texts(docs, tokenizer, 64, end_id=0).collect(), key=str) == sorted(rows, key=str)
     plain, by_doc, by_sequence = Tokenizer.from_file(tokenizer), {}, {}
     for r in rows:
         by_doc.setdefault(r.doc_id, []).append(r)
@@ -83,6 +84,7 @@ def test_pieces_are_packed_without_gaps_or_overlap(spark):
             end += r.length
         assert end <= 64
     assert pack(tokenize_pieces(docs.limit(0), tokenizer, 64, end_id=0), 64).count() == 0
+    assert pack_texts(docs.limit(0), tokenizer, 64, end_id=0).count() == 0
 
 
 def test_plan_is_close_to_the_lower_bound():
