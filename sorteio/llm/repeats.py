@@ -9,8 +9,9 @@ of equal stretches one stands for all.
 
 The stretches are dealt into shards of a few megabytes. In each, a suffix array
 by induced sorting brings equal windows next to each other. An anchor in very
-many different stretches, such as one within a common line, is refined by
-further anchors of each window, which spreads it over several shards.
+many different stretches, such as one within a common line, would make a shard
+that grows with the corpus; the windows of its stretches are counted by their
+hashes instead, which never gathers them in one place.
 """
 
 from __future__ import annotations
@@ -23,14 +24,13 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from sorteio.llm.components import stored
 from sorteio.llm.suffix_array import repeated
-from sorteio.llm.text_bytes import blocks, mix, running_hash, span_hashes, text_buffer
+from sorteio.llm.text_bytes import blocks, mix, running_hash, slices, span_hashes, text_buffer
 
 _ANCHOR_BYTES = 24
 _BLOCK_BYTES = 2 << 20
 _PLACE_BITS = np.uint64(22)
 _SHARD_BYTES = 3 << 20
 _CROWD = 4096
-_REFINED = (1, 2, 3, 4)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -44,10 +44,9 @@ def _smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(behind[:n], ahead[width - 1:width - 1 + n])
 
 
-def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, orders: tuple[int, ...] = (0,)) -> tuple[np.ndarray, ...]:
-    """Runs of windows that share their anchors: text number, start, number of windows, key and hash of the stretch.
+def window_runs(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Runs of windows that share their anchor: text number, start, number of windows, key and hash of the stretch.
 
-    Each of ``orders`` ranks the substrings anew and adds an anchor to the key.
     Long texts are cut into parts whose windows do not overlap in their starts.
     """
     found: list[tuple[np.ndarray, ...]] = [tuple(np.zeros(0, np.int64) for _ in range(5))]
@@ -70,18 +69,13 @@ def window_runs(data: np.ndarray, offsets: np.ndarray, length: int, orders: tupl
         inside = np.cumsum(inside[:n]).astype(np.bool_)
         new = np.append(True, inside[1:] != inside[:-1])
         new[first[a:b] - base] = True
-        anchors = []
-        for order in orders:
-            ranked = mix(grams + np.uint64(order)) >> _PLACE_BITS << _PLACE_BITS | at.astype(np.uint64)
-            anchor = (_smallest(ranked, length - _ANCHOR_BYTES + 1) & (np.uint64(1) << _PLACE_BITS) - np.uint64(1)).astype(np.int64)
-            new[1:] |= anchor[1:] != anchor[:-1]
-            anchors.append(anchor)
+        ranked = mix(grams) >> _PLACE_BITS << _PLACE_BITS | at.astype(np.uint64)
+        anchor = (_smallest(ranked, length - _ANCHOR_BYTES + 1) & (np.uint64(1) << _PLACE_BITS) - np.uint64(1)).astype(np.int64)
+        new[1:] |= anchor[1:] != anchor[:-1]
         starts = np.flatnonzero(new)
         counts = np.diff(starts, append=n)
         counts, starts = counts[inside[starts]], starts[inside[starts]]
-        key = np.zeros(len(starts), np.uint64)
-        for anchor in anchors:
-            key = mix(key + grams[anchor[starts]])
+        key = mix(grams[anchor[starts]])
         of = text[a + np.searchsorted(first[a:b] - base, starts, "right") - 1]
         stretch = span_hashes(sums, starts, starts + counts + length - 1)
         found.append((of, starts + base - offsets[of], counts, key.view(np.int64), stretch.view(np.int64)))
@@ -96,22 +90,29 @@ def _file(length: int):
     return file
 
 
-def _refine(length: int):
-    """Cuts the stretches of crowded keys where further anchors change, and files them under those."""
-    def refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            crowded = batch.column("crowded")
-            calm = batch.filter(pa.compute.invert(crowded))
-            names = ["bin", "key", "stretch", "copies", "start", "bytes"]
-            yield pa.RecordBatch.from_arrays([calm.column("key"), *(calm.column(c) for c in names[1:4]), pa.array(np.zeros(len(calm), np.int64)), calm.column("bytes")], names=names)
-            full = batch.filter(crowded)
-            data, offsets = text_buffer(full.column("bytes"))
-            of, start, n, key, _ = window_runs(data, offsets, length, _REFINED)
-            whole = data.tobytes()
-            begin = offsets[of] + start
-            cut = [whole[a:b] for a, b in zip(begin.tolist(), (begin + n + length - 1).tolist())]
-            yield pa.RecordBatch.from_arrays([pa.array(key), *(full.column(c).take(pa.array(of)) for c in names[1:4]), pa.array(start), pa.array(cut, pa.binary())], names=names)
-    return refine
+def _windows(length: int):
+    """Every window of the stretches, by its hash and its place in the stretch."""
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "bytes", _BLOCK_BYTES >> 2):
+            data, offsets = text_buffer(batch.column("bytes"))
+            n = np.diff(offsets) - length + 1
+            of = np.repeat(np.arange(len(n)), n)
+            place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+            starts = offsets[of] + place
+            window = span_hashes(running_hash(data), starts, starts + length).view(np.int64)
+            yield pa.RecordBatch.from_pydict({**{c: batch.column(c).take(pa.array(of)) for c in ("key", "stretch", "copies")}, "window": window, "place": place})
+    return windows
+
+
+def _counted(stretches: DataFrame, length: int) -> DataFrame:
+    """The repeated bytes of each stretch, from the number of times each window occurs.
+
+    The windows of a stretch share an anchor, so any two overlap, and the bytes
+    that the repeated ones cover have no gap.
+    """
+    windows = stored(stretches.mapInArrow(_windows(length), "key long, stretch long, copies long, window long, place long"), "windows")
+    again = stored(windows.groupBy("key", "window").agg(F.sum("copies").alias("c")).where("c > 1").select("key", "window"), "again")
+    return windows.join(again, ["key", "window"]).groupBy("key", "stretch").agg(F.min("place").alias("first"), (F.max("place") + length).alias("last"))
 
 
 def _search(length: int):
@@ -128,8 +129,7 @@ def _search(length: int):
         new = np.append(True, (np.diff(starts) > length) | (np.diff(row[starts]) != 0))[:len(starts)]
         first, last = starts[new], starts[np.append(new[1:], True)[:len(starts)]]
         of = row[first]
-        shift = shard["start"].to_numpy()[of] - offsets[of]
-        return pa.table({"key": shard["key"].take(pa.array(of)), "stretch": shard["stretch"].take(pa.array(of)), "first": first + shift, "last": last + shift + length})
+        return pa.table({"key": shard["key"].take(pa.array(of)), "stretch": shard["stretch"].take(pa.array(of)), "first": first - offsets[of], "last": last - offsets[of] + length})
     return search
 
 
@@ -145,14 +145,15 @@ def repeated_spans(texts: DataFrame, length: int = 200) -> DataFrame:
     held = stored(filed.join(shared, "key").groupBy("key", "stretch", "text_id", "start", "n").agg(F.count("*").alias("copies")), "held")
     distinct = stored(held.groupBy("key", "stretch").agg(F.sum("copies").alias("copies"), F.min(F.struct("text_id", "start", "n")).alias("at")), "distinct")
     crowds = stored(distinct.groupBy("key").agg(F.count("*").alias("c")).where(F.col("c") > _CROWD).select("key", F.lit(True).alias("crowded")), "crowds")
-    shards = max(1, -(-(distinct.agg(F.sum(F.col("at.n") + length - 1)).first()[0] or 0) // _SHARD_BYTES))
     sample = distinct.join(crowds, "key", "left").select("key", "stretch", "copies", "at.*", F.coalesce("crowded", F.lit(False)).alias("crowded"))
+    shards = max(1, -(-(sample.where("not crowded").agg(F.sum(F.col("n") + length - 1)).first()[0] or 0) // _SHARD_BYTES))
     whole = texts.groupBy("text_id").agg(F.first("text").cast("binary").alias("whole"))
-    stretches = sample.join(whole, "text_id").select(
-        "key", "stretch", "copies", "crowded", F.substring("whole", (F.col("start") + 1).cast("int"), (F.col("n") + length - 1).cast("int")).alias("bytes"))
-    found = (stretches.mapInArrow(_refine(length), "bin long, key long, stretch long, copies long, start long, bytes binary")
-             .groupBy(F.pmod(F.xxhash64("bin"), F.lit(shards)).alias("shard"))
+    stretches = stored(sample.join(whole, "text_id").select(
+        "key", "stretch", "copies", "crowded", F.substring("whole", (F.col("start") + 1).cast("int"), (F.col("n") + length - 1).cast("int")).alias("bytes")), "stretches")
+    found = (stretches.where("not crowded").drop("crowded").groupBy(F.pmod(F.xxhash64("key"), F.lit(shards)).alias("shard"))
              .applyInArrow(_search(length), "key long, stretch long, first long, last long"))
+    if not crowds.isEmpty():
+        found = found.unionByName(_counted(stretches.where("crowded").drop("crowded"), length))
     spans = held.join(stored(found, "found"), ["key", "stretch"]).select("text_id", (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last")).alias("last"))
     order = Window.partitionBy("text_id").orderBy("first", "last")
     apart = F.col("first") > F.coalesce(F.max("last").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))

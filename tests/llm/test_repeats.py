@@ -52,6 +52,31 @@ def test_equals_a_search_for_every_string(spark, monkeypatch):
     assert [rows[i] for i in range(len(texts))] == want
 
 
+def test_no_shard_grows_with_the_texts_that_share_a_passage(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+
+    def own(n):
+        return "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz "), n))
+
+    passage, search = own(100), repeats._search
+
+    def bounded(length):
+        inner = search(length)
+
+        def checked(shard):
+            size = sum(len(b.as_py()) for b in shard["bytes"])
+            assert size < 12_000, f"a shard of {size} bytes"
+            return inner(shard)
+        return checked
+
+    for name, value in (("_SHARD_BYTES", 2000), ("_CROWD", 20), ("_search", bounded)):
+        monkeypatch.setattr(repeats, name, value)
+    texts = [own(90) + passage + own(90) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in remove_repeats(docs, 64).collect()}
+    assert [rows[i] for i in range(len(texts))] == _expected(texts, 64)
+
+
 def test_no_rows_and_null_ids(spark):
     docs = spark.createDataFrame([(None, "x" * 300), (7, "x" * 199)], "doc_id long, text string")
     rows = remove_repeats(docs).collect()
