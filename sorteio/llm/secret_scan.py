@@ -39,6 +39,10 @@ _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\})+")
 _ONE_ESCAPE = re.compile(r"\\(?:x|u|U)\{?([0-9A-Fa-f]+)\}?")
 _BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_CHUNK_BYTES = 1 << 18
+# None of these stands within an encoded stretch; open secrets across one are met again in the overlap.
+_CUTS = b".,;:()<>|\"&!?"
+_OVERLAP = 4096
 
 Span = tuple[str, int, int]
 
@@ -87,18 +91,58 @@ def _readable(data: bytes) -> str | None:
     return text if text and sum(c.isprintable() or c in "\t\n\r" for c in text) >= 0.95 * len(text) else None
 
 
-def _inflate(data: bytes, max_chars: int) -> bytes | None:
-    """Gzip, zlib, bzip2 or xz data unpacked, up to ``max_chars`` bytes; None for other data."""
+def _unpacked(data: bytes, left: list[int]) -> Iterator[bytes]:
+    """Gzip, zlib, bzip2 or xz data unpacked in chunks, all of its members; nothing for other data.
+
+    Damaged or cut data is unpacked as far as it goes. ``left`` is given the number of bytes not used.
+    """
     try:
-        if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0:
-            return zlib.decompressobj(47).decompress(data, max_chars)
-        if data[:3] == b"BZh":
-            return bz2.BZ2Decompressor().decompress(data, max_chars)
-        if data[:6] == b"\xfd7zXZ\x00":
-            return lzma.LZMADecompressor().decompress(data, max_chars)
+        while data:
+            left[:] = [len(data)]
+            if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78" and len(data) > 2 and (data[0] << 8 | data[1]) % 31 == 0:
+                member = zlib.decompressobj(47)
+            elif data[:3] == b"BZh":
+                member = bz2.BZ2Decompressor()
+            elif data[:6] == b"\xfd7zXZ\x00":
+                member = lzma.LZMADecompressor()
+            else:
+                return
+            while not member.eof:
+                chunk = member.decompress(data, _CHUNK_BYTES)
+                data = getattr(member, "unconsumed_tail", b"")  # the other two keep what they have not used
+                left[:] = [len(data)]
+                if chunk:
+                    yield chunk
+                elif not data and not member.eof:
+                    return
+            data = member.unused_data.lstrip(b"\0")
+        left[:] = [0]
     except (zlib.error, OSError, lzma.LZMAError, EOFError):
         pass
-    return None
+
+
+def _pieces(chunks: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """The chunks joined to overlapping pieces of about ``size`` bytes, cut between encoded stretches and characters."""
+    held = bytearray()
+
+    def whole(i: int) -> int:
+        while 0 < i < len(held) and held[i] & 0xC0 == 0x80:
+            i -= 1
+        return max(i, 0)
+
+    for chunk in chunks:
+        held += chunk
+        if len(held) >= size + _OVERLAP:
+            cut = max(held.rfind(c) for c in _CUTS) + 1
+            if cut <= 2 * _OVERLAP:  # one stretch longer than a piece
+                cut = len(held)
+                while cut > len(held) - 4 and held[cut - 1] & 0xC0 == 0x80:
+                    cut -= 1
+                cut -= held[cut - 1] >= 0xC0
+            yield bytes(held[:cut])
+            del held[:whole(cut - _OVERLAP)]
+    if held:
+        yield bytes(held)
 
 
 def _replaced(layer: _Layer, pattern: re.Pattern, decode) -> _Layer | None:
@@ -145,7 +189,7 @@ def _unescape(text: str) -> str | None:
         return None
 
 
-def _unwrapped(layer: _Layer, max_chars: int) -> Iterator[_Layer]:
+def _unwrapped(layer: _Layer, size: int) -> Iterator[_Layer]:
     """The layers directly under one."""
     for sign, pattern, decode in (("%", _PERCENT, _unpercent), ("\\", _ESCAPE, _unescape)):
         if sign in layer.text and (new := _replaced(layer, pattern, decode)):
@@ -154,35 +198,42 @@ def _unwrapped(layer: _Layer, max_chars: int) -> Iterator[_Layer]:
         run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         if len(run) % 4 == 1 or run.isalpha() and (run.islower() or run.isupper()):
             continue
-        data = base64.b64decode(run + "=" * (-len(run) % 4))
-        plain = _inflate(data, max_chars)
-        if text := _readable(data if plain is None else plain):
-            yield _Layer(text, [(0, *layer.origin(m.start(), m.end()))])
+        data, packed = base64.b64decode(run + "=" * (-len(run) % 4)), False
+        origin = layer.origin(m.start(), m.end())
+        for piece in _pieces(_unpacked(data, []), size):
+            packed = True
+            if text := _readable(piece):
+                yield _Layer(text, [(0, *origin)])
+        if not packed and (text := _readable(data)):
+            yield _Layer(text, [(0, *origin)])
 
 
-def scan(text: str | None, max_chars: int = 1 << 24) -> tuple[list[Span], list[Span]]:
+def scan(text: str | None, piece_bytes: int = 1 << 24) -> tuple[list[Span], list[Span]]:
     """The open secrets of a text, and all of its secrets with the decoded ones.
 
     Spans count code points, end exclusive. A layer met before, through whatever
     path, is not unwrapped again, so encodings that lead back to themselves end.
-    Compressed data is unpacked up to ``max_chars`` bytes a layer, which bounds
-    what a hostile text can take.
+    Compressed data is unpacked and scanned in pieces of about ``piece_bytes``, one
+    at a time, which bounds the memory that a hostile text can take.
     """
     text = text or ""
     base = find(text)
     found = set(base)
     if "%" in text or "\\" in text or _BASE64.search(text):
-        work = [_Layer(text, [(0, 0, len(text))])] if text else []
+        work = [_unwrapped(_Layer(text, [(0, 0, len(text))]), piece_bytes)]
         seen = {hashlib.sha256(text.encode("utf-8", "surrogatepass")).digest()}
         while work:
-            for layer in _unwrapped(work.pop(), max_chars):
-                # The same content elsewhere in the text is another finding.
-                place = f"{layer.runs[0][1]}:{layer.runs[-1][2]}:".encode()
-                key = hashlib.sha256(place + layer.text.encode("utf-8", "surrogatepass")).digest()
-                if key not in seen:
-                    seen.add(key)
-                    found.update((kind, *layer.origin(a, b)) for kind, a, b in find(layer.text))
-                    work.append(layer)
+            layer = next(work[-1], None)
+            if layer is None:
+                work.pop()
+                continue
+            # The same content elsewhere in the text is another finding.
+            place = f"{layer.runs[0][1]}:{layer.runs[-1][2]}:".encode()
+            key = hashlib.sha256(place + layer.text.encode("utf-8", "surrogatepass")).digest()
+            if key not in seen:
+                seen.add(key)
+                found.update((kind, *layer.origin(a, b)) for kind, a, b in find(layer.text))
+                work.append(_unwrapped(layer, piece_bytes))
     return base, sorted(found, key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
