@@ -12,12 +12,14 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import codecs
 import hashlib
 import lzma
 import re
 import zlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
@@ -38,7 +40,14 @@ _ASSIGN_HINT = re.compile(r"(?ai:pass|secret|token|key)")
 _PERCENT = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
 _ESCAPE = re.compile(r"(?:\\u[0-9A-Fa-f]{4}|\\x[0-9A-Fa-f]{2}|\\U[0-9A-Fa-f]{8}|\\u\{[0-9A-Fa-f]{1,6}\})+")
 _ONE_ESCAPE = re.compile(r"\\(?:x|u|U)\{?([0-9A-Fa-f]+)\}?")
-_BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+# Base64, also wrapped over lines; a line break may itself be escaped.
+_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*"
+_BASE64 = re.compile(rf"[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}")
+_LINE = re.compile(rf"(?:{_BREAK})?([A-Za-z0-9+/_-]+)")
+_STANDARD = str.maketrans("-_", "+/")
+# Stretches of other bytes that can hold a secret, and beginnings of compressed data.
+_ASCII = re.compile(rb"[\t\n\r\x20-\x7e]{16,}")
+_PACKED = re.compile(rb"\x1f\x8b\x08|\x78[\x01\x5e\x9c\xda]|BZh[1-9]|\xfd7zXZ\x00")
 _CHUNK_BYTES = 1 << 18
 # None of these stands within an encoded stretch; open secrets across one are met again in the overlap.
 _CUTS = b".,;:()<>|\"&!?"
@@ -189,23 +198,84 @@ def _unescape(text: str) -> str | None:
         return None
 
 
+def _from_base64(layer: _Layer, lines: list[tuple[int, int]], end: int, size: int) -> Iterator[_Layer]:
+    """What the base64 on some lines of a layer holds; ``end`` is where its padding ends.
+
+    If it makes no sense as a whole, a path or a name may stand before it, which
+    puts it out of step. So it is read from each of the first four characters,
+    and the readable parts count.
+    """
+    run = "".join(layer.text[a:b] for a, b in lines).translate(_STANDARD)
+    if run.isalpha() and (run.islower() or run.isupper()):
+        return
+    firsts = [0, *accumulate(b - a for a, b in lines)]
+
+    def place(i: int) -> int:
+        k = bisect_right(firsts, i, hi=len(lines)) - 1
+        return lines[k][0] + i - firsts[k]
+
+    def mapped(data: bytes, text: str, shift: int, first: int, last: int) -> _Layer:
+        """Bytes ``first`` to ``last`` as a layer whose characters come from their lines."""
+        start, stop = shift + first * 4 // 3, shift - (-last * 4 // 3)
+        cuts = {i for i in firsts[bisect_right(firsts, start):-1] if i < stop}
+        if shift or first or last < len(data):  # what stands before a separator may not belong to it
+            cuts |= {i for i in range(start + 1, min(start + 24, stop)) if (i - shift) % 4 == 0 and run[i - 1] in "+/"}
+        bounds, runs, at, done = [start, *sorted(cuts), stop], [], 0, first
+        decoder = codecs.getincrementaldecoder("utf-8")()
+        for a, b in zip(bounds, bounds[1:]):
+            upto = last if b == stop else min(max((b - shift) * 3 // 4, done), last)
+            n = len(decoder.decode(data[done:upto]))
+            if n:
+                runs.append((at, *layer.origin(place(a), end if b >= len(run) else place(b - 1) + 1)))
+            at, done = at + n, upto
+        return _Layer(text, runs)
+
+    def unpacked(data: bytes, first: int, left: list[int]) -> Generator[_Layer, None, bool]:
+        """The layers of compressed data; returns whether it was such."""
+        packed = False
+        for piece in _pieces(_unpacked(data, left), size):
+            packed = True
+            if text := _readable(piece):
+                yield _Layer(text, [(0, *layer.origin(place(first), end))])
+        return packed
+
+    for shift in (None, 0, 1, 2, 3):
+        part = run[shift or 0:]
+        if len(part) % 4 == 1:
+            if shift is None:
+                continue
+            part = part[:-1]
+        data = base64.b64decode(part + "=" * (-len(part) % 4))
+        if shift is None:
+            if (yield from unpacked(data, 0, [])):
+                return
+            if text := _readable(data):
+                yield mapped(data, text, 0, 0, len(data))
+                return
+            continue
+        for m in _ASCII.finditer(data):
+            yield mapped(data, m[0].decode(), shift, m.start(), m.end())
+        at = 0
+        while m := _PACKED.search(data, at):
+            at, first = m.start() + 1, shift + m.start() // 3 * 4
+            if m.start() % 3 == 0 and (m.start() == 0 or run[first - 1] in "+/" or first in firsts):
+                left: list[int] = []
+                if (yield from unpacked(data[m.start():], first, left)):
+                    at = max(at, len(data) - left[0])
+
+
 def _unwrapped(layer: _Layer, size: int) -> Iterator[_Layer]:
     """The layers directly under one."""
     for sign, pattern, decode in (("%", _PERCENT, _unpercent), ("\\", _ESCAPE, _unescape)):
         if sign in layer.text and (new := _replaced(layer, pattern, decode)):
             yield new
     for m in _BASE64.finditer(layer.text):
-        run = m[0].rstrip("=").replace("-", "+").replace("_", "/")
-        if len(run) % 4 == 1 or run.isalpha() and (run.islower() or run.isupper()):
-            continue
-        data, packed = base64.b64decode(run + "=" * (-len(run) % 4)), False
-        origin = layer.origin(m.start(), m.end())
-        for piece in _pieces(_unpacked(data, []), size):
-            packed = True
-            if text := _readable(piece):
-                yield _Layer(text, [(0, *origin)])
-        if not packed and (text := _readable(data)):
-            yield _Layer(text, [(0, *origin)])
+        lines = [line.span(1) for line in _LINE.finditer(layer.text, m.start(), m.end())]
+        for a, b in lines:
+            if b - a >= 16:
+                yield from _from_base64(layer, [(a, b)], m.end() if b == lines[-1][1] else b, size)
+        if len(lines) > 1:
+            yield from _from_base64(layer, lines, m.end(), size)
 
 
 def scan(text: str | None, piece_bytes: int = 1 << 24) -> tuple[list[Span], list[Span]]:
