@@ -15,10 +15,12 @@ from sorteio.llm.repeats import remove_repeats
 from sorteio.llm.secret_scan import scan_documents
 from sorteio.llm.token_codes import read_document_digests, write_token_codes
 from sorteio.llm.tokens import tokenizer_file
+from sorteio.llm.whitening import fit_whitening, whiten
 from sorteio.session import fresh_location
 
 SEQUENCE_TOKENS = 2048
 NEIGHBOURS = 5
+WHITENED_COMPONENTS = 4
 
 # One source is a bulk crawl; all others are curated collections.
 DOMAIN = "CASE WHEN source = 'src0' THEN 'crawl' WHEN source IS NOT NULL THEN 'curated' END"
@@ -38,10 +40,14 @@ def strings_repeated(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def _in_256ths(embedding: F.Column) -> F.Column:
+    """Each finite entry as a whole number of 256ths, rounded down; others become null."""
+    return F.transform(embedding.cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 256).cast("double")))
+
+
 def inner_product_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The largest integer inner products of every 50th vector with all others."""
-    vectors = _table(spark, folder, "embeddings").select("vec_id", F.transform(
-        F.col("embedding").cast("array<double>"), lambda x: F.when(F.abs(x) < float("inf"), F.floor(x * 256).cast("double"))).alias("embedding"))
+    vectors = _table(spark, folder, "embeddings").select("vec_id", _in_256ths(F.col("embedding")).alias("embedding"))
     return largest_inner_products(vectors, F.col("vec_id") % 50 == 0, NEIGHBOURS)
 
 
@@ -90,3 +96,22 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """The class of near duplicates of every document."""
     return near_duplicates(_table(spark, folder, "documents")).select("doc_id", "class_id", "class_size")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's whitened coordinates and its distance from the mean, in exact whole numbers.
+
+    A distance that a long cannot hold is null.
+    """
+    vectors = _table(spark, folder, "embeddings").select("vec_id", _in_256ths(F.col("embedding")).alias("embedding"))
+    fitted = fit_whitening(vectors, WHITENED_COMPONENTS)
+    if fitted is None or not len(fitted.variances):
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    count = F.lit(fitted.count).cast("long")
+    apart = F.zip_with("embedding", F.array(*[F.lit(float(s)) for s in fitted.sums]),
+                       lambda x, s: F.try_subtract(F.try_multiply(count, x.try_cast("long")), s.try_cast("long")))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    explained = F.array(*[F.lit(float(v / fitted.total_variance)) for v in fitted.variances])
+    rows = whiten(vectors, fitted).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
+    return rows.select("vec_id", (F.col("place") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
+                       F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
