@@ -13,6 +13,7 @@ from sorteio.llm.packing import pack, tokenize_pieces
 from sorteio.llm.quality import fit_quality, keeps, score_quality
 from sorteio.llm.repeats import remove_repeats
 from sorteio.llm.secret_scan import scan_documents
+from sorteio.llm.source_audit import audit_sources
 from sorteio.llm.token_codes import read_document_digests, write_token_codes
 from sorteio.llm.tokens import tokenizer_file
 from sorteio.llm.whitening import fit_whitening, whiten
@@ -115,3 +116,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     rows = whiten(vectors, fitted).select("vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("place", "whitened"))
     return rows.select("vec_id", (F.col("place") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
                        F.get(explained, F.col("place")).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
+
+
+def source_differences(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source differ from those of every other source of its language."""
+    return audit_sources(_table(spark, folder, "documents"))
