@@ -16,7 +16,7 @@ from sorteio.llm.text_bytes import in_small_batches
 
 # Lower-cases A-Z and puts a space for every other ASCII character that is no letter.
 _TO_TERMS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
-_MOST_TERMS = 300_000
+_MOST_TERMS = 800_000
 
 
 def terms(text: str) -> list[bytes]:
