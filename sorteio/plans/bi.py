@@ -17,7 +17,7 @@ from sorteio.operators.clean import clean
 from sorteio.plans.calendar import extend_calendar
 from sorteio.schemas import BI, CALENDAR, REQUIRED
 from sorteio.session import fresh_database
-from sorteio.sources import tables
+from sorteio.sources import publish, tables
 from sorteio.sources.landing import read_landing, read_table
 
 # BI table -> (landing table, renames applied after cleaning).
@@ -51,6 +51,7 @@ def setup(spark: SparkSession, database: str, calendar: DataFrame | None = None)
     Returns the catalog description of the five tables.
     """
     tables.create_database(spark, database)
+    publish.finish_interrupted(spark, database)
     for table, layout in BI.items():
         name = tables.qualified(database, table)
         new = not tables.exists(spark, name)
@@ -104,8 +105,8 @@ def refresh(spark: SparkSession, folder: str, database: str, views_database: str
     failures = key_failures(rows)
     if not failures.isEmpty():
         return failures
-    for table, df in rows.items():
-        df.write.insertInto(tables.qualified(database, table), overwrite=True)
+    # All four tables are written before any of them changes.
+    publish.publish(spark, database, [publish.stage_replacement(df, tables.qualified(database, t)) for t, df in rows.items()])
     extend_calendar(spark, folder, tables.qualified(database, "dim_calendario"), as_of)
     publish_views(spark, database, views_database)
     return failures

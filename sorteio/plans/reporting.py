@@ -16,7 +16,7 @@ from sorteio.operators.clean import (
     FIRST_CLEAN_CTES_SQL, clean,
 )
 from sorteio.sources.landing import read_landing
-from sorteio.sources import tables
+from sorteio.sources import publish, tables
 
 
 def clean_contracts(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def monthly_contributions_table(spark: SparkSession, folder: str, database: str
     star.setup(spark, database)
     kpi = report.monthly_contributions(entities.contracts(spark, folder, "valor_mensal", "data_inicio"))
     target = star.name(database, "kpi_contribuicoes_mensais")
-    kpi.write.insertInto(target, overwrite=True)
+    publish.publish(spark, database, [publish.stage_replacement(kpi, target)])
     return spark.table(target)
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from sorteio.operators import entities
 from sorteio.plans import star, warehouse
 from sorteio.session import fresh_name
+from sorteio.sources import publish
 from tests.compare import assert_same_rows
 
 
@@ -103,3 +105,26 @@ def test_quarantine_rerun_stores_rejects_once(spark, tmp_path):
         warehouse.load_with_quarantine(spark, folder, db)
         assert spark.table(star.name(db, star.REJECTS)).where("id = 11 and table_name = 'contratos'").count() == 1
         assert [r.id for r in spark.table(star.name(db, "fact_contrato")).collect()] == [10]
+
+
+def test_failed_reload_leaves_all_stored_rows(spark, tmp_path, monkeypatch):
+    db = fresh_name("test_star")
+    warehouse.load(spark, _landing(spark, f"{tmp_path}/1", [1], [(10, 1)]), db)
+    second = _landing(spark, f"{tmp_path}/2", [1, 2], [(20, 1)])
+    stage, written = publish.stage_replacement, []
+
+    def fail_at_the_third(df, table):
+        if len(written) == 2:
+            raise OSError("made-up failure")
+        written.append(table)
+        return stage(df, table)
+
+    monkeypatch.setattr(publish, "stage_replacement", fail_at_the_third)
+    with pytest.raises(OSError, match="made-up failure"):
+        warehouse.reload_truncated(spark, second, db)
+    monkeypatch.undo()
+    assert [r.id for r in spark.table(star.name(db, "fact_contrato")).collect()] == [10]
+    assert spark.table(star.name(db, "dim_cliente")).count() == 1
+    warehouse.reload_truncated(spark, second, db)
+    assert [r.id for r in spark.table(star.name(db, "fact_contrato")).collect()] == [20]
+    assert spark.table(star.name(db, "dim_cliente")).count() == 2
