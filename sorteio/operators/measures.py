@@ -160,3 +160,39 @@ def measures_by_status(contracts: DataFrame, prizes: DataFrame, redemptions: Dat
                     F.col("all_closed").alias("encerrados"), "valor_total",
                     F.col("all_value_active").alias("valor_ativo"), "valor_medio",
                     "premios_pagos", "taxa_resgate")
+
+
+def measures_filtered(contracts: DataFrame, prizes: DataFrame, redemptions: DataFrame, dims: list[str],
+                      contract_filter: Column | None = None, status_filter: Column | None = None,
+                      holders: DataFrame | None = None) -> DataFrame:
+    """The eight measures per ``dims`` (contract columns) as a dashboard shows them under slicers.
+
+    ``contract_filter`` and ``status_filter`` are conditions on contract columns;
+    ``holders`` has the ids of the customers that pass the customer slicers. A
+    slicer left out lets everything pass. ``ativos``, ``encerrados`` and
+    ``valor_ativo`` have a status condition of their own that takes the place of
+    ``status_filter``. Prizes and redemptions count only with a contract that
+    passes everything; others are left out. A group needs a contract that passes
+    all slicers but that on status.
+
+    Contracts are added up per holder before the holders are looked up, so one
+    customer with very many contracts is a few rows in that join.
+    """
+    if contract_filter is not None:
+        contracts = contracts.where(contract_filter)
+    chosen = F.lit(True) if status_filter is None else F.coalesce(status_filter, F.lit(False))
+    facts = facts_per_contract(prizes, redemptions)
+    cols = sorted({"id", "status", "valor_mensal", *dims} | ({"cliente_id"} if holders is not None else set()))
+    rows = contracts.select(*cols, chosen.alias("_chosen")).join(facts, F.col("id") == F.col("contrato_id"), "left")
+    keys = [*dims, *(["cliente_id"] if holders is not None else [])]
+    active = F.col("status") == ACTIVE
+    parts = rows.groupBy(*keys).agg(
+        F.count_if("_chosen").alias("n_contracts"), F.count_if(active).alias("n_active"),
+        F.count_if(F.col("status").isin(*CLOSED)).alias("n_closed"),
+        F.sum(F.when(F.col("_chosen"), F.col("valor_mensal"))).alias("sum_value"),
+        F.sum(F.when(active, F.col("valor_mensal"))).alias("sum_active"),
+        F.sum(F.when(F.col("_chosen"), F.col("premio_total"))).alias("sum_prizes"),
+        F.count_if(F.col("_chosen") & (F.col("redeemed") == 1)).alias("n_redeemed"))
+    if holders is not None:
+        parts = parts.join(holders.select(F.col("id").alias("cliente_id")), "cliente_id", "left_semi").groupBy(*dims).agg(*_merge_parts())
+    return _finish(parts, dims)

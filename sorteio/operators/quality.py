@@ -15,6 +15,7 @@ from sorteio.functions import age_band, clean_text, is_number_text, landing_day
 from sorteio.functions.parse import number_to_decimal
 from sorteio.operators.clean import clean
 from sorteio.operators.dedup import ORDER, first_per_key
+from sorteio.operators.lookup import lookup
 
 # Amount columns checked against decimal(12,2), per landing table.
 AMOUNT_COLUMNS = {"clientes": "renda_mensal", "contratos": "valor_mensal", "premios": "valor", "resgates": "valor"}
@@ -85,7 +86,7 @@ def foreign_key_violations(landing: dict[str, DataFrame]) -> DataFrame:
     for child, (ref, parent) in REFERENCES.items():
         kids = first_per_key(landing[child].select("id", ref, *ORDER)).where(F.col(ref).isNotNull())
         parents = landing[parent].where(F.col("id").isNotNull()).select(F.col("id").alias(ref)).distinct()
-        parts.append(kids.join(parents, ref, "left_anti").select(
+        parts.append(lookup(kids, parents, ref, "left_anti").select(
             F.lit(child).alias("child_table"), F.col("id").alias("child_id"),
             F.lit(parent).alias("parent_table"), F.col(ref).alias("missing_id")))
     return union_all(parts)
@@ -166,7 +167,7 @@ def late_parent_arrivals(landing: dict[str, DataFrame]) -> DataFrame:
         kids = (first_per_key(landing[child].select("id", ref, *ORDER)).where(F.col(ref).isNotNull())
                 .select("id", ref, landing_day("arquivo").alias("child_day")))
         par = first_day[parent].withColumnRenamed("id", ref)
-        j = kids.join(par, ref, "inner").where(F.col("parent_day") > F.col("child_day"))
+        j = lookup(kids, par, ref, "inner").where(F.col("parent_day") > F.col("child_day"))
         parts.append(j.select(F.lit(child).alias("child_table"), F.col("id").alias("child_id"),
                               F.col(ref).alias("parent_id"), "child_day", "parent_day",
                               F.datediff("parent_day", "child_day").alias("days_early")))

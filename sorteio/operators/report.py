@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from sorteio.functions import format_brazilian, month_start
+from sorteio.operators.lookup import lookup
 from sorteio.operators.rounding import mean_half_even
 
 ACTIVE = "ATIVO"
@@ -111,12 +112,12 @@ def contract_customer_wide(contracts: DataFrame, customers: DataFrame) -> DataFr
     """Each contract with its holder's attributes (NULL when there is no holder).
 
     A lookup join on ``cliente_id``: one customer may hold a large share of
-    all contracts; adaptive execution splits that key's partition across
-    tasks, or broadcasts the customer side when its measured size allows.
+    all contracts; ``lookup`` lets adaptive execution split that key across
+    tasks, or broadcast the customer side when its measured size allows.
     """
     cust = customers.select(F.col("id").alias("cliente_id"), "nome", "estado", "idade",
                             "faixa_etaria", "renda_mensal")
-    return (contracts.join(cust, "cliente_id", "left")
+    return (lookup(contracts, cust, "cliente_id")
             .select("id", "cliente_id", "valor_mensal", "data_inicio", "status", "tipo_titulo",
                     "nome", "estado", "idade", "faixa_etaria", "renda_mensal"))
 

@@ -60,6 +60,19 @@ def measures_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
                                 contract_cols=["data_inicio"])
 
 
+def measures_filtered(spark: SparkSession, folder: str, estado: str | None = "SP", ano: int | None = 2024,
+                      status: str | None = "RESGATADO") -> DataFrame:
+    """Measures per bond type under slicers on customer state, start year and contract status.
+
+    A slicer that is None lets everything pass.
+    """
+    holders = None if estado is None else entities.customers(spark, folder, "estado").where(F.col("estado") == estado)
+    return measures.measures_filtered(
+        *_facts(spark, folder, "cliente_id", "tipo_titulo", "data_inicio"), ["tipo_titulo"],
+        contract_filter=None if ano is None else F.year("data_inicio") == ano,
+        status_filter=None if status is None else F.col("status") == status, holders=holders)
+
+
 def approx_measures_by_state(spark: SparkSession, folder: str, rsd: float = 0.01) -> DataFrame:
     """State slice with HyperLogLog distinct counts (relative standard error ``rsd``).
 
@@ -139,3 +152,19 @@ MEASURES_BY_QUARTER_SQL = _measures_sql(
     [("CAST(year(data_inicio) AS INT)", "ano"), ("CAST(quarter(data_inicio) AS INT)", "trimestre")], False)
 MEASURES_BY_BOND_TYPE_AND_AGE_BAND_SQL = _measures_sql(
     [("j.tipo_titulo", "tipo_titulo"), ("cu.faixa_etaria", "faixa_etaria")], True)
+
+
+MEASURES_FILTERED_SQL = FIRST_CLEAN_CTES_SQL + """,
+k AS (SELECT c.*, coalesce(c.status = 'RESGATADO', false) AS chosen,
+             (SELECT sum(valor) FROM first_premios p WHERE p.contrato_id = c.id) AS premio,
+             EXISTS (SELECT 1 FROM first_resgates r WHERE r.contrato_id = c.id) AS redeemed
+      FROM first_contratos c JOIN first_clientes h ON h.id = c.cliente_id
+      WHERE h.estado = 'SP' AND year(c.data_inicio) = 2024)
+SELECT tipo_titulo, count(*) FILTER (WHERE chosen) AS contratos, count(*) FILTER (WHERE status = 'ATIVO') AS ativos,
+       count(*) FILTER (WHERE status IN ('CANCELADO', 'RESGATADO')) AS encerrados,
+       CAST(sum(valor_mensal) FILTER (WHERE chosen) AS DECIMAL(22,2)) AS valor_total,
+       CAST(sum(valor_mensal) FILTER (WHERE status = 'ATIVO') AS DECIMAL(22,2)) AS valor_ativo,
+       CAST(sum(valor_mensal) FILTER (WHERE chosen) AS DOUBLE) / nullif(count(*) FILTER (WHERE chosen), 0) AS valor_medio,
+       CAST(sum(premio) FILTER (WHERE chosen) AS DECIMAL(22,2)) AS premios_pagos,
+       coalesce(count(*) FILTER (WHERE chosen AND redeemed) / nullif(count(*) FILTER (WHERE chosen), 0), 0.0) AS taxa_resgate
+FROM k GROUP BY 1"""

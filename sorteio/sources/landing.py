@@ -30,45 +30,33 @@ def read_landing(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in LANDING[name]])
 
 
-def read_landing_csv(spark: SparkSession, path: str | list[str], name: str) -> DataFrame:
-    """Read headered landing CSV files of one entity.
-
-    Columns are bound by header name and read as text; columns the entity
-    does not declare are dropped and declared ones a file lacks are NULL.
-    Files written before a column was added belong in their own folder:
-    pass several folders and each is read with its own header. Integer keys
-    are cast through decimal, so ``25.0`` reads and ``abc`` is NULL.
-    ``arquivo`` is the file name and ``linha`` the line in that file (the
-    header is line 1).
+def read_landing_csv(spark: SparkSession, path: str | list[str], name: str, max_columns: int = 32) -> DataFrame:
+    """Read headered landing CSV files of one entity; each file is bound by its own header.
+
+    Files with and without a later column may lie in one folder. Values are read as
+    text; columns the entity does not declare are dropped and declared ones a file
+    lacks are NULL. Integer keys are cast through decimal, so ``25.0`` reads and
+    ``abc`` is NULL. ``arquivo`` is the file name and ``linha`` the place in that
+    file (the header is 1). A file may have up to ``max_columns`` columns.
     """
-    paths = [path] if isinstance(path, str) else list(path)
-    frames = [_read_csv_folder(spark, p, name) for p in paths]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
-
-
-def _read_csv_folder(spark: SparkSession, path: str, name: str) -> DataFrame:
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    columns = [f"c{i}" for i in range(max_columns)]
+    raw = (spark.read.option("header", False).option("quote", '"').option("escape", '"').option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    present = set(raw.columns)
-    raw = raw.select("*", F.col("_metadata.file_name").alias("arquivo"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_seq"))
+           .schema(", ".join(f"{c} string" for c in columns)).csv(path))
+    rows = raw.select(F.array(*columns).alias("_values"), F.col("_metadata.file_name").alias("arquivo"),
+                      F.monotonically_increasing_id().alias("_seq"))
     # Lines are numbered within each file; a landing file is one day's shard,
-    # so each window partition stays small.
-    w = Window.partitionBy("arquivo").orderBy("_block", "_seq")
-    numbered = raw.withColumn("linha", (F.row_number().over(w) + 1).cast("bigint"))
+    # so each window partition stays small. Its first line is the header.
+    lines = Window.partitionBy("arquivo").orderBy("_seq")
+    header = F.transform(F.first("_values").over(lines), lambda c: F.trim(F.replace(c, F.lit("\ufeff"), F.lit(""))))
+    rows = rows.select("arquivo", "_values", header.alias("_header"), F.row_number().over(lines).cast("bigint").alias("linha")).where("linha > 1")
     out = []
     for c, t in LANDING[name]:
+        value = F.get("_values", F.array_position("_header", c).cast("int") - 1)
         if c in ("arquivo", "linha"):
             out.append(F.col(c))
-        elif c not in present:
-            out.append(F.lit(None).cast(t).alias(c))
         elif t in ("bigint", "int"):
-            out.append(F.trim(F.col(c)).try_cast("decimal(38,0)").try_cast(t).alias(c))
+            out.append(F.trim(value).try_cast("decimal(38,0)").try_cast(t).alias(c))
         else:
-            out.append(F.col(c).cast(t).alias(c))
-    return numbered.select(*out)
+            out.append(value.alias(c))
+    return rows.select(*out)

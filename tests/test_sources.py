@@ -39,6 +39,18 @@ def test_csv_landing_files(spark, tmp_path):
     ]
 
 
+def test_one_folder_with_old_and_new_layouts(spark, tmp_path):
+    # Made-up files: a column added later, another order of columns, and a text with a comma, quotes and a line break.
+    folder = str(tmp_path)
+    _write(folder, "clientes_20230103_000.csv", "id,nome\n1,Ana\n1,Ana\n")
+    _write(folder, "clientes_20230104_000.csv", "\ufeffnome,id,estado\n\"Silva, \"\"Rio\"\"\nLtda\",2,SP\n")
+    _write(folder, "clientes_20230105_000.csv", "id,nome,estado,extra\n3,,RJ,x\n")
+    _write(folder, "clientes_20230106_000.csv", "id,nome\n")
+    got = sorted((r.arquivo[9:17], r.linha, r.id, r.nome, r.estado) for r in read_landing_csv(spark, folder, "clientes").collect())
+    assert got == [("20230103", 2, 1, "Ana", None), ("20230103", 3, 1, "Ana", None), ("20230104", 2, 2, 'Silva, "Rio"\nLtda', "SP"),
+                   ("20230105", 2, 3, None, "RJ")]
+
+
 def test_missing_landing_table_fails_at_once(spark, tmp_path):
     from sorteio.plans import warehouse
     import pytest
