@@ -15,6 +15,8 @@ them one at a time: the whole window is evaluated in one job, with each id's
 State kept for restarts, all under ``state`` (a shared folder):
 
 * ``ledger``: outcome counts per applied landing day (partitioned by day);
+* ``files``: the files applied. A file that arrives for a day applied before is
+  loaded after the pending days, against what is stored by then;
 * ``batches/<first>_<last>``: the staged result of a run, written before any
   table changes. A batch staged but missing from the ledger is committed
   again on the next run, so a stop at any point neither loses nor doubles
@@ -25,6 +27,7 @@ State kept for restarts, all under ``state`` (a shared folder):
 from __future__ import annotations
 
 import datetime
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +35,7 @@ from pyspark.sql import functions as F
 from sorteio.functions import landing_day, month_start
 from sorteio.operators.clean import clean
 from sorteio.operators.quality import AMOUNT_COLUMNS, REFERENCES, amount_failure, state_failure
-from sorteio.plans import star
+from sorteio.plans import star, warehouse
 from sorteio.plans.star import ENTITY_ORDER, OUTCOMES, TARGET, name
 from sorteio.session import fresh_database, fresh_location
 from sorteio.sources import tables
@@ -59,6 +62,45 @@ def applied_days(spark: SparkSession, state: str) -> set[datetime.date]:
     return {r[0] for r in read_ledger(spark, state).select("landing_day").distinct().collect()}
 
 
+FILES_SCHEMA = "table_name string, arquivo string, landing_day date"
+
+
+def applied_files(spark: SparkSession, state: str) -> DataFrame:
+    return read_or_empty(spark, f"{state}/files", FILES_SCHEMA)
+
+
+def _record_files(spark: SparkSession, state: str, lines: dict[str, DataFrame]) -> None:
+    files = star.union_all([df.select(F.lit(e).alias("table_name"), "arquivo", landing_day("arquivo").alias("landing_day")).distinct()
+                            for e, df in lines.items()])
+    (files.join(applied_files(spark, state), ["table_name", "arquivo"], "left_anti").select("table_name", "arquivo", "landing_day")
+     .coalesce(1).write.mode("append").parquet(f"{state}/files"))
+
+
+def late_rows(spark: SparkSession, landing: dict[str, DataFrame], state: str) -> dict[str, DataFrame]:
+    """Rows of files that arrived for an applied day after that day was applied."""
+    files = applied_files(spark, state)
+    days = files.select("landing_day").distinct()
+    return {e: (df.withColumn("landing_day", landing_day("arquivo")).join(days, "landing_day", "left_semi")
+                .join(files.where(F.col("table_name") == e), "arquivo", "left_anti").select(*df.columns)) for e, df in landing.items()}
+
+
+def _apply_late_files(spark: SparkSession, landing: dict[str, DataFrame], database: str, state: str) -> None:
+    """Load late rows as one more batch; their counts and rejects join those of their days.
+
+    A run stopped after the rows were stored counts them again, as skipped.
+    """
+    late = late_rows(spark, landing, state)
+    if star.union_all([df.select("arquivo") for df in late.values()]).isEmpty():
+        return
+    evaluated = warehouse.evaluate_all(spark, late, database, fresh_location(spark, "late-files"), "loaded")
+    warehouse.store(spark, database, evaluated)
+    by_day = {"mode": "append", "partitionBy": "landing_day"}
+    star.union_all([star.reject_rows(df, e) for e, df in evaluated.items()]).write.parquet(f"{state}/rejects", **by_day)
+    counts = [_counts_per_day(df.withColumn("day", landing_day("arquivo")), e) for e, df in evaluated.items()]
+    star.union_all(counts).write.parquet(f"{state}/ledger", **by_day)
+    _record_files(spark, state, evaluated)
+
+
 def landing_days(frames: list[DataFrame]) -> list[datetime.date]:
     """Distinct landing days, ascending (one row per calendar day reaches the driver)."""
     days = None
@@ -133,7 +175,9 @@ def _stage_batch(spark: SparkSession, landing: dict[str, DataFrame], database: s
     avail: dict[str, DataFrame] = {}
     counts = []
     for entity in ENTITY_ORDER:
-        window = landing[entity].where(landing_day("arquivo").isin(days))
+        # File names begin with table and day, so the range skips other days' row groups.
+        names = F.col("arquivo").between(f"{entity}_{days[0]:%Y%m%d}", f"{entity}_{days[-1]:%Y%m%d}~")
+        window = landing[entity].where(names & landing_day("arquivo").isin(days))
         stored = star.stored_ids(spark, database, TARGET[entity])
         parent_avail = None
         if entity in REFERENCES:
@@ -161,6 +205,7 @@ def _commit_batch(spark: SparkSession, database: str, state: str, batch: str) ->
     (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_day").parquet(f"{state}/rejects"))
     star.rebuild_kpi(spark, database)
+    _record_files(spark, state, {e: spark.read.parquet(f"{batch}/{e}") for e in ENTITY_ORDER})
     counts = spark.read.parquet(f"{batch}/counts")
     (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_day").parquet(f"{state}/ledger"))
@@ -201,6 +246,7 @@ def apply_days(spark: SparkSession, folder: str, database: str, state: str, max_
         batch = f"{state}/batches/{pending[0].isoformat()}_{pending[-1].isoformat()}"
         _stage_batch(spark, landing, database, pending, batch)
         _commit_batch(spark, database, state, batch)
+    _apply_late_files(spark, landing, database, state)
     return totals(spark, state)
 
 
@@ -226,74 +272,74 @@ KPI_SCHEMA = "total_mensal decimal(22,2), mes date"
 SEEN_SCHEMA = "id bigint, mes date, valor_mensal decimal(12,2)"
 
 
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not _exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
 
 
-def _kpi_days(spark: SparkSession, state: str) -> set:
-    ledger = _read_or_empty(spark, f"{state}/kpi_ledger", "landing_day date")
-    return {r[0] for r in ledger.collect()}
+def _kpi_files(spark: SparkSession, state: str) -> DataFrame:
+    return read_or_empty(spark, f"{state}/kpi_files", "arquivo string, landing_day date")
 
 
-def _stage_kpi(spark: SparkSession, contracts: DataFrame, state: str, days: list, batch: str) -> None:
+def _stage_kpi(spark: SparkSession, window: DataFrame, state: str, batch: str) -> None:
     from sorteio.operators.dedup import first_per_key
-    window = contracts.where(landing_day("arquivo").between(F.lit(days[0]), F.lit(days[-1])))
-    seen = _read_or_empty(spark, f"{state}/seen", SEEN_SCHEMA)
+    seen = read_or_empty(spark, f"{state}/seen", SEEN_SCHEMA)
     first = clean(first_per_key(window.select("id", "valor_mensal", "data_inicio", "arquivo", "linha")), "contratos")
     new = first.join(seen.select("id"), "id", "left_anti").select(
         "id", month_start("data_inicio").alias("mes"), "valor_mensal")
     new.write.mode("overwrite").parquet(f"{batch}/new")
     new = spark.read.parquet(f"{batch}/new")
     delta = new.groupBy("mes").agg(F.sum("valor_mensal").alias("d"))
-    old = _read_or_empty(spark, f"{state}/kpi", KPI_SCHEMA)
+    old = read_or_empty(spark, f"{state}/kpi", KPI_SCHEMA)
     merged = delta.join(old, old["mes"].eqNullSafe(delta["mes"]), "left").select(
         delta["mes"],
         F.when(F.col("total_mensal").isNull(), F.col("d")).when(F.col("d").isNull(), F.col("total_mensal"))
         .otherwise(F.col("total_mensal") + F.col("d")).cast("decimal(22,2)").alias("total_mensal"))
     merged.write.mode("overwrite").parquet(f"{batch}/kpi")
-    spark.createDataFrame([(d,) for d in days], "landing_day date").write.mode("overwrite").parquet(f"{batch}/days")
+    # The files are staged last: their presence marks the batch as complete.
+    files = window.select("arquivo", landing_day("arquivo").alias("landing_day")).distinct()
+    files.coalesce(1).write.mode("overwrite").parquet(f"{batch}/files")
 
 
 def _commit_kpi(spark: SparkSession, state: str, batch: str) -> None:
     new = spark.read.parquet(f"{batch}/new")
-    seen = _read_or_empty(spark, f"{state}/seen", SEEN_SCHEMA)
+    seen = read_or_empty(spark, f"{state}/seen", SEEN_SCHEMA)
     new.join(seen.select("id"), "id", "left_anti").write.mode("append").parquet(f"{state}/seen")
     (spark.read.parquet(f"{batch}/kpi").select("total_mensal", "mes").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("mes").parquet(f"{state}/kpi"))
-    days = spark.read.parquet(f"{batch}/days")
-    days.join(_read_or_empty(spark, f"{state}/kpi_ledger", "landing_day date"), "landing_day", "left_anti") \
-        .write.mode("append").parquet(f"{state}/kpi_ledger")
+    files = spark.read.parquet(f"{batch}/files").join(_kpi_files(spark, state).select("arquivo"), "arquivo", "left_anti")
+    files.write.mode("append").parquet(f"{state}/kpi_files")
 
 
 def update_kpi(spark: SparkSession, folder: str, state: str, max_days: int | None = None) -> DataFrame:
-    """Apply pending landing days of contracts to the KPI, rewriting only touched months.
+    """Apply pending landing files of contracts to the KPI, rewriting only touched months.
 
     A contract counts once, in its start month, the first time its id is
-    seen; late rows update their past month. Returns the KPI after the run.
+    seen; late rows update their past month, also from files that arrive for a
+    day applied before. Returns the KPI after the run.
     """
     contracts = read_landing(spark, folder, "contratos")
-    done = _kpi_days(spark, state)
     root = f"{state}/kpi_batches"
     if _exists(spark, root):
         jvm = spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(root)
         fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        for st in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-            first = datetime.date.fromisoformat(st.getPath().getName().split("_")[0])
-            path = st.getPath().toString()
-            if first not in done and _exists(spark, f"{path}/days/_SUCCESS"):
-                _commit_kpi(spark, state, path)
-        done = _kpi_days(spark, state)
-    pending = [d for d in landing_days([contracts]) if d not in done]
+        # Only the newest batch can be staged and not yet committed.
+        newest = max(fs.listStatus(p), key=lambda s: s.getPath().getName()).getPath().toString()
+        if _exists(spark, f"{newest}/files/_SUCCESS"):
+            left = spark.read.parquet(f"{newest}/files").join(_kpi_files(spark, state), "arquivo", "left_anti")
+            if not left.isEmpty():
+                _commit_kpi(spark, state, newest)
+    fresh = contracts.join(_kpi_files(spark, state).select("arquivo"), "arquivo", "left_anti")
+    pending = landing_days([fresh.select("arquivo")])
     if max_days is not None:
         pending = pending[:max_days]
     if pending:
-        batch = f"{root}/{pending[0].isoformat()}_{pending[-1].isoformat()}"
-        _stage_kpi(spark, contracts, state, pending, batch)
+        batch = f"{root}/{time.time_ns():020d}"
+        _stage_kpi(spark, fresh.where(landing_day("arquivo").isin(pending)), state, batch)
         _commit_kpi(spark, state, batch)
-    return _read_or_empty(spark, f"{state}/kpi", KPI_SCHEMA).select("mes", "total_mensal")
+    return read_or_empty(spark, f"{state}/kpi", KPI_SCHEMA).select("mes", "total_mensal")
 
 
 def monthly_contributions_incremental(spark: SparkSession, folder: str, state: str | None = None,

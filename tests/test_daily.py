@@ -76,20 +76,29 @@ def test_incremental_kpi_whole_set(spark, sf_small):
     assert_same_rows(out, sf_small, reporting.MONTHLY_CONTRIBUTIONS_SQL)
 
 
-def test_days_that_arrive_out_of_order_are_applied_once(spark, tmp_path):
-    def landing(folder, days):
-        """Made-up rows: two customers on the first day and a contract on each of ``days``."""
-        spark.createDataFrame([(i, "Name", "SP", 30, "26–35", "1000.00", "2024-01-01", None, "clientes_20240101_001.csv", i) for i in (1, 2)],
-                              "id long, nome string, estado string, idade int, faixa_etaria string, renda_mensal string, data_inicio string, "
-                              "cpf_cnpj string, arquivo string, linha long").write.parquet(f"{folder}/clientes.parquet")
-        spark.createDataFrame([(d, 1, "100.00", "2024-01-01", "ATIVO", "Mensal", f"contratos_2024010{d}_001.csv", 2) for d in days],
-                              "id long, cliente_id long, valor_mensal string, data_inicio string, status string, tipo_titulo string, "
-                              "arquivo string, linha long").write.parquet(f"{folder}/contratos.parquet")
-        for entity, date in (("premios", "data_premio"), ("resgates", "data_resgate")):
-            spark.createDataFrame([], f"id long, contrato_id long, {date} string, valor string, arquivo string, linha long").write.parquet(f"{folder}/{entity}.parquet")
-        return folder
+def _landing(spark, folder, files):
+    """Made-up rows: two customers on the first day, and a contract in each of ``files`` (day, number, id)."""
+    spark.createDataFrame([(i, "Name", "SP", 30, "26–35", "1000.00", "2024-01-01", None, "clientes_20240101_001.csv", i) for i in (1, 2)],
+                          "id long, nome string, estado string, idade int, faixa_etaria string, renda_mensal string, data_inicio string, "
+                          "cpf_cnpj string, arquivo string, linha long").write.parquet(f"{folder}/clientes.parquet")
+    spark.createDataFrame([(i, 1, "100.00", "2024-01-01", "ATIVO", "Mensal", f"contratos_2024010{d}_00{n}.csv", 2) for d, n, i in files],
+                          "id long, cliente_id long, valor_mensal string, data_inicio string, status string, tipo_titulo string, "
+                          "arquivo string, linha long").write.parquet(f"{folder}/contratos.parquet")
+    for entity, date in (("premios", "data_premio"), ("resgates", "data_resgate")):
+        spark.createDataFrame([], f"id long, contrato_id long, {date} string, valor string, arquivo string, linha long").write.parquet(f"{folder}/{entity}.parquet")
+    return folder
+
 
+def test_late_days_and_late_files_are_applied_once(spark, tmp_path):
     db, state = fresh_name("test_daily"), str(tmp_path / "state")
-    for folder, days in (("a", [1, 3]), ("b", [1, 2, 3, 4])):
-        rows = daily.apply_days(spark, landing(f"{tmp_path}/{folder}", days), db, state).where("target_table = 'fact_contrato'").collect()
-        assert {r.outcome: r.row_count for r in rows} == {"loaded": len(days), "skipped": 0, "rejected": 0}
+    first, second = [(1, 1, 1), (3, 1, 3)], [(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 1, 4)]
+    # A second file for the third day: one new contract and one that is stored.
+    third = second + [(3, 2, 5), (3, 2, 1)]
+    for name, files, loaded, skipped in (("a", first, 2, 0), ("b", second, 4, 0), ("c", third, 5, 1), ("c", third, 5, 1)):
+        folder = f"{tmp_path}/{name}"
+        if not (tmp_path / name).exists():
+            _landing(spark, folder, files)
+        rows = daily.apply_days(spark, folder, db, state).where("target_table = 'fact_contrato'").collect()
+        assert {r.outcome: r.row_count for r in rows} == {"loaded": loaded, "skipped": skipped, "rejected": 0}
+        assert spark.table(star.name(db, "kpi_contribuicoes_mensais")).first().total_mensal == 100 * loaded
+        assert daily.update_kpi(spark, folder, f"{state}-kpi").first().total_mensal == 100 * loaded
