@@ -92,7 +92,12 @@ def report_tables(spark: SparkSession, folder: str, output: str | None = None) -
                               report.contracts_by_age_band(contracts, customers),
                               report.avg_value_by_bond_type(contracts),
                               report.summary_indicators(contracts, customers))
-    output = (output or fresh_location(spark, "report")).rstrip("/")
+    return write_report(long, output or fresh_location(spark, "report"))
+
+
+def write_report(long: DataFrame, output: str) -> DataFrame:
+    """Write each report dataset as a headered CSV folder under ``output``; returns all rows in report order."""
+    spark, output = long.sparkSession, output.rstrip("/")
     long.write.mode("overwrite").parquet(f"{output}/_all")
     staged = spark.read.parquet(f"{output}/_all")
     for name in ("kpi_mensal", "contratos_por_faixa", "media_por_tipo", "indicadores"):

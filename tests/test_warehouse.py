@@ -128,3 +128,17 @@ def test_failed_reload_leaves_all_stored_rows(spark, tmp_path, monkeypatch):
     warehouse.reload_truncated(spark, second, db)
     assert [r.id for r in spark.table(star.name(db, "fact_contrato")).collect()] == [20]
     assert spark.table(star.name(db, "dim_cliente")).count() == 2
+
+
+def test_stored_rows_equal_sql_and_report_reads_only_them(spark, sf_small, tmp_path):
+    db = fresh_name("test_star")
+    report = warehouse.warehouse_load_report(spark, sf_small, db).collect()
+    assert_same_rows(warehouse.stored_rows(spark, db), sf_small, warehouse.STORED_ROWS_SQL)
+    values = {(r.dataset, r.label): r.value for r in report}
+    contracts = spark.table(star.name(db, "fact_contrato"))
+    assert values["indicadores", "Contratos Totais"] == contracts.count()
+    assert values["indicadores", "Clientes Cadastrados"] == spark.table(star.name(db, "dim_cliente")).count()
+    assert sum(v for (d, _), v in values.items() if d == "kpi_mensal") == values["indicadores", "Total Contribuído (R$)"]
+    mean = contracts.where("tipo_titulo = 'Anual'").agg(F.avg("valor_mensal")).first()[0]
+    assert abs(float(values["media_por_tipo", "Anual"]) - float(mean)) < 0.0051
+    assert sum(v for (d, _), v in values.items() if d == "contratos_por_faixa") <= contracts.count()
