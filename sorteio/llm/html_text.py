@@ -10,6 +10,7 @@ belong to it.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -17,7 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
 _DROPPED = {"script", "style", "noscript", "template", "head", "nav", "aside", "footer", "form", "button", "select",
-            "textarea", "input", "iframe", "object", "svg", "canvas", "dialog", "menu"}
+            "textarea", "input", "iframe", "object", "svg", "canvas", "dialog", "menu", "title"}
+# What a head may hold; anything else begins the body.
+_HEAD = {"title", "meta", "link", "script", "style", "base", "noscript", "template"}
 _VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd",
            "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
@@ -26,19 +29,25 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
 _ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
          "th": {"td", "th"}, "option": {"option"}}
 _BOUNDARY = {"ul", "ol", "dl", "table", "body", "article", "section", "div", "main", "aside", "nav", "footer", "header"}
+_COMMENT_WORDS = re.compile(r"(?:^|[^a-z])(?:comments?|comment-?list|disqus|replies|respond)(?:$|[^a-z])")
 _ASIDE_WORDS = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banners?|sponsor\w*|promo\w*|comments?|comment-?list|disqus|replies|respond|cookies?|consent|"
+    r"(?:^|[^a-z])(?:ads?|advert\w*|banners?|sponsor\w*|promo\w*|cookies?|consent|"
     r"notices?|newsletter|subscribe|sidebar|side|widgets?|related|recommend\w*|share|sharing|social|breadcrumbs?|"
     r"menu|nav\w*|footer|masthead|popup|modal|pagination|pager|toolbar|skip)(?:$|[^a-z])")
+# Names such as has-sidebar or comments-open tell the state of a page, not what an element is.
+_STATE = re.compile(r"\b(?:has|have|no|with|without|is)[-_]\S+|\S+[-_](?:open|opened|closed|enabled|disabled|active|on|off)\b")
 _ARTICLE_WORDS = re.compile(r"(?:^|[^a-z])(?:article|post|entry|story|content|main|body|text)(?:$|[^a-z])")
 _SPACE = re.compile(r"\s+")
 
 
 class _Node:
-    __slots__ = ("tag", "parent", "children", "score", "kept", "chars", "link_chars")
+    """An element. ``aside`` is set if it is left out unless it turns out to wrap the page's text."""
 
-    def __init__(self, tag: str, parent: _Node | None, kept: bool, score: float = 0.0):
-        self.tag, self.parent, self.kept, self.score = tag, parent, kept, score
+    __slots__ = ("tag", "parent", "children", "score", "kept", "aside", "in_article", "chars", "link_chars")
+
+    def __init__(self, tag: str, parent: _Node | None, kept: bool, score: float = 0.0, aside: bool = False):
+        self.tag, self.parent, self.kept, self.score, self.aside = tag, parent, kept, score, aside
+        self.in_article = tag == "article" or parent is not None and parent.in_article
         self.children: list[_Node | str] = []
         self.chars = self.link_chars = 0
 
@@ -49,17 +58,26 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = _Node("html", None, True)
+        self.open: Counter[str] = Counter()
+        self.asides: list[_Node] = []
+        self.marked: list[_Node] = []
 
     def _close(self, tags: set[str], stop: set[str]) -> None:
-        node = self.at
+        if not any(self.open[t] for t in tags):
+            return
+        node, left = self.at, []
         while node.parent is not None and node.tag not in tags:
             if node.tag in stop:
                 return
+            left.append(node.tag)
             node = node.parent
         if node.parent is not None:
+            self.open.subtract([*left, node.tag])
             self.at = node.parent
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.at.tag == "head" and tag not in _HEAD:
+            self._close({"head"}, set())
         if tag in _ENDS:
             self._close(_ENDS[tag], _BOUNDARY)
         elif tag not in _INLINE and tag not in _VOID:
@@ -68,14 +86,21 @@ class _Tree(HTMLParser):
             self.at.children.append("\n" if tag in ("br", "hr") else "")
             return
         found = dict(attrs)
-        names = f"{found.get('class') or ''} {found.get('id') or ''} {found.get('role') or ''}".lower()
+        names = _STATE.sub(" ", f"{found.get('class') or ''} {found.get('id') or ''} {found.get('role') or ''}".lower())
         article = tag in ("article", "main") or bool(_ARTICLE_WORDS.search(names))
-        kept = not (tag in _DROPPED or "hidden" in found or found.get("aria-hidden") == "true"
-                    or tag not in ("html", "body", "article", "main") and _ASIDE_WORDS.search(names)
-                    or tag == "header" and not self._inside("article"))
-        node = _Node(tag, self.at, kept, 25.0 if article else 0.0)
+        aside = tag == "form" or tag not in ("html", "body", "article", "main") and bool(_ASIDE_WORDS.search(names))
+        kept = not (aside or tag in _DROPPED or "hidden" in found or found.get("aria-hidden") == "true"
+                    or tag not in ("html", "body") and _COMMENT_WORDS.search(names)
+                    or tag == "header" and not self.at.in_article)
+        aside = aside and tag not in _DROPPED - {"form"} and not _COMMENT_WORDS.search(names)
+        node = _Node(tag, self.at, kept, 25.0 if article else 0.0, aside)
+        if aside:
+            self.asides.append(node)
+        elif kept and tag in ("article", "main", "h1"):
+            self.marked.append(node)
         self.at.children.append(node)
         self.at = node
+        self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         self._close({tag}, set() if tag in _BOUNDARY else _BOUNDARY - {tag})
@@ -86,13 +111,34 @@ class _Tree(HTMLParser):
             self.handle_endtag(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.at.tag == "head" and not data.isspace():
+            self._close({"head"}, set())
         self.at.children.append(data)
 
-    def _inside(self, tag: str) -> bool:
-        node = self.at
-        while node is not None and node.tag != tag:
-            node = node.parent
-        return node is not None
+    def keep_wrappers(self) -> None:
+        """Keep elements named like an aside, and forms, that hold an article and most of the page's text.
+
+        On a page without a marked article or headline, a form with most of the text is enough.
+        """
+        around = set()
+        for node in self.marked:
+            while node is not None and id(node) not in around:
+                around.add(id(node))
+                node = node.parent
+        wrappers = [n for n in self.asides if id(n) in around or not self.marked and n.tag == "form"]
+        if not wrappers:
+            return
+        order = [self.root]
+        for node in order:
+            order += [c for c in node.children if isinstance(c, _Node) and (c.kept or c.aside)]
+        for node in reversed(order):  # children come before their parents
+            node.chars += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+            if node.parent is not None:
+                node.parent.chars += node.chars
+        for node in wrappers:
+            node.kept = node.chars > self.root.chars / 2
+        for node in order:
+            node.chars = 0
 
 
 def _blocks(top: _Node) -> list[tuple[_Node, str]]:
@@ -146,6 +192,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html)
     tree.close()
+    tree.keep_wrappers()
     blocks = _blocks(tree.root)
     scored: dict[int, _Node] = {}
     for block, text in blocks:
@@ -175,10 +222,16 @@ def main_text(html: str | None) -> str:
             if worth(other) >= least and links < 0.5 or other.tag == "p" and other.chars > 80 and links < 0.25:
                 chosen.add(id(other))
 
+    known = dict.fromkeys(chosen, True)
+
     def inside(node: _Node | None) -> bool:
-        while node is not None and id(node) not in chosen:
+        path = []
+        while node is not None and id(node) not in known:
+            path.append(id(node))
             node = node.parent
-        return node is not None
+        found = node is not None and known[id(node)]
+        known.update(dict.fromkeys(path, found))
+        return found
 
     return " ".join(text for block, text in blocks if inside(block))
 

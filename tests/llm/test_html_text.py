@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
+import pytest
+
 from sorteio.llm.html_text import extract_main_text, main_text
 
 LONG = "A long sentence, with commas, that tells the story of the town and its people in some detail."
@@ -22,6 +26,28 @@ def test_plain_containers_are_found_by_their_score():
     assert main_text(page) == f"{LONG} {LONG} End."
 
 
+@pytest.mark.parametrize("begin, end", [
+    ("<head><title>T</title><body>", ""), ("<head><title>T</title>", ""), ("<body class='has-sidebar'><div class='wrap has-sidebar comments-open'>", "</div>"),
+    ("<body><form action='/'><div>", "</div></form>"), ("<body><div class='sidebar-layout'>", "</div>")])
+def test_wrappers_do_not_hide_the_article(begin, end):
+    page = f"""{begin}<nav>Menu</nav><article><h1>Head</h1><p>{LONG}</p><p>{LONG}</p></article>
+    <div class="sidebar"><p>{LONG}</p></div><article class="comment"><p>{LONG * 9}</p></article>{end}"""
+    assert main_text(page) == f"Head {LONG} {LONG}"
+    assert main_text(page.replace("<article>", "<div>").replace("</article>\n", "</div>\n").replace("h1", "h2")) == (
+        f"Head {LONG} {LONG}" if "sidebar-layout" not in begin else "")
+
+
+def test_a_small_form_and_a_long_advert_stay_out():
+    assert main_text(f"<article><p>Short.</p></article><div class=ad>{LONG}</div><form><p>{LONG}</p></form>") == "Short."
+    assert main_text(f"<div class=ad>{LONG}</div>") == ""
+
+
+def test_time_grows_with_the_page_not_with_its_nesting():
+    start = time.perf_counter()
+    text = main_text("".join(f"<div>text {i}" for i in range(20_000)) + "</section>" * 20_000)
+    assert time.perf_counter() - start < 3 and text.endswith("text 19999")
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<p> <br></p>") == main_text("<script>x()</script>") == ""
     assert main_text("just text &lt;ok&gt;") == "just text <ok>"
