@@ -4,7 +4,8 @@ Vectors are filed under the centres of clusters that were fitted to be of like
 size; a vector near a border is filed in each cluster that is nearly as close.
 A query finds its nearest centres by walking a graph that links every centre
 with its neighbours, and reads the lists of those centres whose distance is not
-much larger than that of the nearest one.
+much larger than that of the nearest one. If these hold too few vectors, it goes
+on with the next nearest lists.
 """
 
 from __future__ import annotations
@@ -90,15 +91,27 @@ def nearest_by_cosine(vectors: DataFrame, is_query: F.Column, k: int) -> DataFra
                 yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int32)), *(c.take(pa.array(row)) for c in batch.columns)],
                                                  names=["cell", "vec_id", "embedding"])
 
+    cells = stored(index.mapInArrow(file, "cell int, vec_id long, embedding array<double>"), "cells")
+    filed = np.zeros(len(centres), np.int64)
+    for cell, n in cells.groupBy("cell").count().collect():
+        filed[cell] = n
+
+    def enough(query: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+        """The chosen lists, with further ones by distance until they hold ``k`` vectors besides the query."""
+        if filed[chosen].sum() >= COPIES * (k + 1):
+            return chosen
+        order = np.linalg.norm(centres - query, axis=1).argsort(kind="stable")
+        order = np.concatenate([chosen, order[~np.isin(order, chosen)]])
+        return order[:max(len(chosen), int(np.searchsorted(filed[order].cumsum(), COPIES * (k + 1))) + 1)]
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                chosen = [graph.near(q, READ_RATIO) for q in _unit(matrix(batch.column("query")))]
+                chosen = [enough(q, graph.near(q, READ_RATIO)) for q in _unit(matrix(batch.column("query")))]
                 row = pa.array(np.repeat(np.arange(len(chosen)), [len(c) for c in chosen]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(chosen).astype(np.int32)), *(c.take(row) for c in batch.columns)],
                                                  names=["cell", "query_id", "query"])
 
-    cells = stored(index.mapInArrow(file, "cell int, vec_id long, embedding array<double>"), "cells")
     queries = index.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("embedding").alias("query"))
     routed = stored(queries.mapInArrow(route, "cell int, query_id long, query array<double>"), "routed")
     return nearest(scan_cells(cells, routed, k, _cosine), k)

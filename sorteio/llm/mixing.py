@@ -21,7 +21,7 @@ from sorteio.llm.components import stored
 Path = tuple[str, ...]
 LEVELS = ("domain", "lang", "source")
 MAX_LEAVES = 100_000
-_RANGES = 1 << 16
+_FIRST = -2**63
 
 
 def share_out(amount: float, rooms: Mapping[str, float], weights: Mapping[str, float]) -> dict[str, float]:
@@ -94,7 +94,8 @@ def mix_sources(docs: DataFrame, domain: str, weights: Mapping[Path, float], tot
     plan = stored(spark.createDataFrame(plan, ", ".join(f"{n} string" for n in names) + ", epochs int, rest long"), "plan")
 
     # The place in the order of the epoch that is used in part.
-    place = F.xxhash64(F.lit(seed), "epochs", "key")
+    # The least number stays free, to stand before all documents.
+    place = F.greatest(F.xxhash64(F.lit(seed), "epochs", "key"), F.lit(_FIRST + 1))
     placed = sizes.join(F.broadcast(plan), names).where("rest > 0").select(*names, "rest", "tokens", place.alias("place"))
     span = F.shiftright(F.col("place"), 48)
     up_to = Window.partitionBy(*names)
@@ -105,7 +106,7 @@ def mix_sources(docs: DataFrame, domain: str, weights: Mapping[Path, float], tot
     edge = edge.withColumn("after", F.col("before") + F.sum("tokens").over(up_to.orderBy("place")))
     last = edge.where("after <= rest").groupBy(*names).agg(F.max("place").alias("last"))
     # Without a document at the edge that still fits, the order ends before the edge's range.
-    cuts = cuts.join(last, names, "left").select(*names, F.coalesce("last", F.shiftleft(F.col("cut").cast("long"), 48) - 1).alias("last"))
+    cuts = cuts.join(last, names, "left").select(*names, F.coalesce("last", F.greatest(F.shiftleft(F.col("cut").cast("long"), 48), F.lit(_FIRST + 1)) - 1).alias("last"))
     plan = stored(plan.join(cuts, names, "left").select(*names, "epochs", F.when(F.col("rest") > 0, F.coalesce("last", F.lit(2**63 - 1))).alias("last")), "plan")
 
     keyed = docs.drop("epoch").select("*", *leaf, text_hash.alias("key")).join(F.broadcast(plan), names)

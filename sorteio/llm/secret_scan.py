@@ -184,18 +184,16 @@ def _slices(layer: _Layer, a: int, b: int) -> Iterator[tuple[int, int, int]]:
         a = stop
 
 
-def _unpercent(text: str) -> str | None:
-    return _readable(binascii.unhexlify(text.replace("%", "")))
+def _unpercent(text: str) -> str:
+    """The text of percent codes; bytes that are no text become U+FFFD and hide nothing around them."""
+    return binascii.unhexlify(text.replace("%", "")).decode("utf-8", "replace")
 
 
-def _unescape(text: str) -> str | None:
-    codes = [int(c, 16) for c in _ONE_ESCAPE.findall(text)]
-    if any(c > 0x10FFFF for c in codes):
-        return None
-    try:  # pairs of surrogates are one character
-        return "".join(map(chr, codes)).encode("utf-16", "surrogatepass").decode("utf-16")
-    except UnicodeDecodeError:
-        return None
+def _unescape(text: str) -> str:
+    """The text of Unicode escapes; codes that are no character, such as half a surrogate pair, become U+FFFD."""
+    codes = [min(int(c, 16), 0x110000) for c in _ONE_ESCAPE.findall(text)]
+    whole = "".join("\ufffd" if c > 0x10FFFF else chr(c) for c in codes)
+    return whole.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
 
 
 def _from_base64(layer: _Layer, lines: list[tuple[int, int]], end: int, size: int) -> Iterator[_Layer]:

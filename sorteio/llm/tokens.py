@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 
@@ -20,6 +21,7 @@ _WIDE_SPACE_2 = np.array([0xC285, 0xC2A0])
 _WIDE_SPACE_3 = np.array([0xE19A80, *range(0xE28080, 0xE2808B), 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080])
 _BLOCK_BYTES = 1 << 18
 _WORDS_AT_ONCE = 2_000
+_LONG_PIECE = 128
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -47,7 +49,8 @@ def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 class CachedEncoder:
     """Token ids of texts, remembering the pieces met so far.
 
-    Pieces are known by their length and a 64-bit hash. At ``max_pieces``
+    Pieces are known by their length and a 64-bit hash: of sums for all at once,
+    which long pieces could be made to share, so these get a cryptographic one. At ``max_pieces``
     remembered pieces the memory is emptied and filled anew.
     """
 
@@ -98,6 +101,8 @@ class CachedEncoder:
             part = data[base:ends[last - 1]]
             s, e = starts[first:last] - base, ends[first:last] - base
             keys = mix(span_hashes(running_hash(part), s, e) + (e - s).astype(np.uint64))
+            for i in np.flatnonzero(e - s > _LONG_PIECE).tolist():
+                keys[i] = int.from_bytes(blake2b(part[s[i]:e[i]], digest_size=8).digest())
             keys, sample, inverse = np.unique(keys, return_index=True, return_inverse=True)
             if len(self._keys) > self._max_pieces:
                 self._forget()

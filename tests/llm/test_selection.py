@@ -37,6 +37,12 @@ def test_mix_meets_its_budgets(spark):
     assert mix_sources(docs.limit(0), domain, weights).count() == 0
 
 
+def test_a_budget_smaller_than_any_document(spark):
+    docs = spark.range(300_000).selectExpr("id doc_id", "repeat('x', 800) text", "'en' lang", "'s' source")
+    assert mix_sources(docs, "'a'", {}, total_tokens=100).count() == 0
+    assert mix_sources(docs, "'a'", {}, total_tokens=400).count() == 2
+
+
 def test_quality_on_held_out_documents(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     model = fit_quality(docs, labels.where("doc_id % 3 > 0"))

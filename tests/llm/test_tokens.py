@@ -32,6 +32,16 @@ def test_cached_encoder_equals_tokenizer(name):
             assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+def test_long_words_made_to_share_a_sum_get_their_own_ids():
+    # Two words whose difference vanishes in any sum of powers modulo 2^64.
+    first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
+    words = [first, first.translate(str.maketrans("ab", "ba"))]
+    path = tokenizer_file("byte_bpe_50k.json")
+    ids, ends = CachedEncoder(path).encode(*text_buffer(pa.array(words)))
+    for text, a, b in zip(words, ends[:-1], ends[1:]):
+        assert ids[a:b].tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
 def test_levels_round_trip_and_random_access():
     rng = np.random.default_rng(1)
     for size in (0, 1, 511, 512, 513, 5000):

@@ -51,3 +51,10 @@ def test_nearest_by_cosine_finds_nearly_all(spark):
     assert np.mean(hits) >= 0.9 * 5
     assert all(abs(-s - u[i] @ u[j]) < 1e-12 for i in got for s, j in got[i])
     assert nearest_by_cosine(_frame(spark, np.zeros((2, 4))), F.col("vec_id") % 10 == 0, 5).count() == 0
+
+
+def test_isolated_vectors_get_neighbours_too(spark):
+    rng = np.random.default_rng(7)
+    v = np.concatenate([np.eye(16)[:12] * -50, rng.normal(size=(1100, 16)) * 0.01 + 1])
+    got = nearest_by_cosine(_frame(spark, v, odd=False), F.col("vec_id") < 12, 5).groupBy("query_id").count().collect()
+    assert {r.query_id: r["count"] for r in got} == dict.fromkeys(range(12), 5)
