@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
+from sorteio.operators.lookup import lookup
 from sorteio.session import fresh_location
 
 
@@ -33,8 +34,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
         both = edges.union(edges.select("b", "a")).toDF("u", "v")
         least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.where("v > u").join(least, "u").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
+        edges = lookup(both.where("v > u"), least, "u", "inner").select(F.col("v").alias("a"), F.col("m").alias("b")).distinct()
         least = edges.groupBy("a").agg(F.min("b").alias("m"))
-        edges = stored(edges.join(least, "a").select(F.explode(F.array(
+        edges = stored(lookup(edges, least, "a", "inner").select(F.explode(F.array(
             F.struct(F.col("a").alias("a"), F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a <> b").distinct(), "links")

@@ -3,7 +3,8 @@
 One classifier sees the text: which kinds of characters follow each other, and
 how often words repeat. The other sees only what is known about the page:
 language, source and length. Both start from labelled documents. In each round
-either gives the documents that it is sure of to the other as further examples.
+both look at all other documents, and either gives some that it is sure of to the
+other as further examples, in turn from every language and source.
 How sure it may be is measured on labelled documents kept apart, so a view
 without anything to say passes nothing on. The final score adds up what both
 calibrated views say.
@@ -12,17 +13,18 @@ calibrated views say.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
+from sorteio.llm.components import stored
 from sorteio.llm.text_bytes import blocks, in_small_batches, running_hash, slices, span_hashes, text_buffer, words
 
-# The classifiers are fitted on at most so many documents of either kind.
-LABELLED, UNLABELLED = 12_000, 12_000
+# The first classifiers are fitted on at most so many labelled documents.
+LABELLED = 12_000
 ROUNDS, SURE, TAKEN = 5, 0.98, 1_000
 KEEP_FROM = 0.5
 
@@ -116,14 +118,21 @@ class QualityModel:
         return _chance(self.scores(views).sum(1) - self.prior)
 
 
-def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple[np.ndarray, np.ndarray]) -> QualityModel:
-    """Fit both views on labelled rows and on what they tell each other about the pool."""
+Examples = tuple[np.ndarray, np.ndarray]
+
+
+def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray,
+             ask: Callable[[QualityModel, int, int], tuple[Examples, Examples]]) -> QualityModel:
+    """Fit both views on labelled rows and on what they tell each other about other documents.
+
+    ``ask(model, good, bad)`` gives for either view new examples, as rows of that
+    view and their labels, of which the other view is sure.
+    """
     held = np.arange(len(y)) % 4 == 0 if len(y) >= 40 else np.ones(len(y), bool)
     own = ~held if len(y) >= 40 else held
     share = np.clip(y.mean(), 0.01, 0.99)
     prior = float(np.log(share / (1 - share)))
     known = [(x[own], y[own]) for x in labelled]
-    free = [np.ones(len(pool[0]), bool), np.ones(len(pool[0]), bool)]
     for turn in range(ROUNDS + 1):
         weights = [fit_logistic(x, t) for x, t in known]
         scales = []
@@ -131,37 +140,80 @@ def co_train(labelled: tuple[np.ndarray, np.ndarray], y: np.ndarray, pool: tuple
             raw = np.clip(x[held] @ w, -30, 30)
             scales.append(fit_logistic(np.column_stack([raw, np.ones(len(raw))]), y[held], ridge=0.1))
         model = QualityModel(*weights, np.array(scales), prior)
-        if turn == ROUNDS or not len(pool[0]):
-            return model
-        chance = _chance(model.scores(pool))
-        for teacher, learner in ((0, 1), (1, 0)):
-            p = chance[:, teacher]
-            sure = np.flatnonzero(free[learner] & (np.maximum(p, 1 - p) >= SURE))
+        if turn == ROUNDS:
+            break
+        found = ask(model, round(TAKEN * share), round(TAKEN * (1 - share)))
+        if not any(len(t) for _, t in found):
+            break
+        for learner, (new, label) in enumerate(found):
             # Good and bad examples in the proportion of the labels.
-            good, bad = sure[p[sure] > 0.5], sure[p[sure] <= 0.5]
-            good = good[np.argsort(-p[good], kind="stable")][:round(TAKEN * share)]
-            bad = bad[np.argsort(p[bad], kind="stable")][:round(TAKEN * (1 - share))]
+            good, bad = np.flatnonzero(label), np.flatnonzero(label == 0)
             n = min(len(good) / share, len(bad) / (1 - share))
             picked = np.concatenate([good[:round(n * share)], bad[:round(n * (1 - share))]])
-            free[learner][picked] = False
             x, t = known[learner]
-            known[learner] = np.concatenate([x, pool[learner][picked]]), np.concatenate([t, p[picked] > 0.5])
-    raise AssertionError
+            known[learner] = np.concatenate([x, new[picked]]), np.concatenate([t, label[picked]])
+    return model
 
 
-def _gathered(docs: DataFrame) -> tuple[tuple[np.ndarray, np.ndarray], np.ndarray]:
-    """Both views and the labels of a bounded set of documents."""
+_WIDTHS = {"text": _KINDS**2 + 4, "page": _META + 3}
+
+
+def _measured(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and both views of every document; a view is a row of 32-bit floats."""
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             if batch.num_rows:
                 text, page = _views(batch)
-                yield pa.RecordBatch.from_pydict({"text": pa.array([r.tobytes() for r in text]), "page": pa.array([r.tobytes() for r in page]),
-                                                  "label": batch.column("label")})
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": batch.column("doc_id"), "label": batch.column("label"), "lang": batch.column("lang"), "source": batch.column("source"),
+                    "text": pa.array([r.tobytes() for r in text]), "page": pa.array([r.tobytes() for r in page])})
 
-    rows = in_small_batches(docs).mapInArrow(measure, "text binary, page binary, label int").toArrow()
-    views = tuple(np.frombuffer(b"".join(rows[c].to_pylist()), np.float32).reshape(len(rows), width)
-                  for c, width in (("text", _KINDS**2 + 4), ("page", _META + 3)))
-    return views, np.array(rows["label"].to_pylist(), np.float64)
+    return in_small_batches(docs).mapInArrow(measure, "doc_id long, label int, lang string, source string, text binary, page binary")
+
+
+def _view(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(-1, _WIDTHS[name])
+
+
+def _examples_from(pool: DataFrame) -> Callable[[QualityModel, int, int], tuple[Examples, Examples]]:
+    """What ``co_train`` asks, answered from all documents of ``pool``.
+
+    Each language and source gives its surest documents in turn, so rare ones take
+    part like frequent ones. No document is given to the same view twice.
+    """
+    given: tuple[list[int], list[int]] = ([], [])
+
+    def ask(model: QualityModel, good: int, bad: int) -> tuple[Examples, Examples]:
+        before = [np.array(ids, np.int64) for ids in given]
+
+        def sure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    ids = batch["doc_id"].to_numpy()
+                    chance = _chance(model.scores((_view(batch, "text"), _view(batch, "page"))))
+                    for learner in (0, 1):
+                        p = chance[:, 1 - learner]
+                        at = np.flatnonzero((np.maximum(p, 1 - p) >= SURE) & ~np.isin(ids, before[learner]))
+                        yield pa.RecordBatch.from_arrays(
+                            [pa.array(np.full(len(at), learner, np.int32)), pa.array((p[at] > 0.5).astype(np.int32)), pa.array(np.maximum(p, 1 - p)[at]),
+                             *(batch[c].take(pa.array(at)) for c in ("doc_id", "lang", "source"))],
+                            names=["learner", "good", "chance", "doc_id", "lang", "source"])
+
+        found = pool.mapInArrow(sure, "learner int, good int, chance double, doc_id long, lang string, source string")
+        most = F.when(F.col("good") == 1, good).otherwise(bad)
+        turn = F.row_number().over(Window.partitionBy("learner", "good", "lang", "source").orderBy(F.desc("chance"), "doc_id"))
+        place = F.row_number().over(Window.partitionBy("learner", "good").orderBy("turn", F.xxhash64("doc_id"), "doc_id"))
+        picked = (found.withColumn("turn", turn).where(F.col("turn") <= max(good, bad)).withColumn("place", place)
+                  .where(F.col("place") <= max(good, bad)).where(F.col("place") <= most).select("learner", "good", "place", "doc_id"))
+        picks = picked.toArrow()
+        # A few thousand rows at most; their views are looked up in the pool.
+        rows = pool.join(F.broadcast(pool.sparkSession.createDataFrame(picks)), "doc_id").orderBy("place").toArrow()
+        learner, label = (np.array(rows[c].to_pylist(), np.int64) for c in ("learner", "good"))
+        for i in (0, 1):
+            given[i].extend(np.array(rows["doc_id"].to_pylist(), np.int64)[learner == i].tolist())
+        return tuple((_view(rows, name)[learner == i], label[learner == i].astype(np.float64)) for i, name in enumerate(_WIDTHS))
+
+    return ask
 
 
 def _columns(docs: DataFrame) -> DataFrame:
@@ -170,20 +222,20 @@ def _columns(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
-    """Fit on up to ``LABELLED`` labelled and ``UNLABELLED`` other documents, picked by a hash of their id.
+    """Fit on up to ``LABELLED`` labelled documents, picked by a hash of their id, and on all others.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); null labels do not
     count. None if there are no labels of both kinds.
     """
-    docs = _columns(docs)
+    docs = _columns(docs).where("doc_id is not null")
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
-    picked = docs.select("doc_id").where("doc_id is not null").distinct().join(known, "doc_id", "left")
-    order = F.xxhash64("doc_id")
-    views, y = _gathered(docs.join(F.broadcast(picked.where("label is not null").orderBy(order).limit(LABELLED)), "doc_id"))
+    picked = known.join(docs.select("doc_id").distinct(), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(LABELLED)
+    rows = _measured(docs.join(F.broadcast(picked), "doc_id")).toArrow()
+    y = np.array(rows["label"].to_pylist(), np.float64)
     if len(set(y.tolist())) < 2:
         return None
-    pool, _ = _gathered(docs.join(F.broadcast(picked.where("label is null").orderBy(order).limit(UNLABELLED)), "doc_id"))
-    return co_train(views, y, pool)
+    others = docs.join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int"))
+    return co_train((_view(rows, "text"), _view(rows, "page")), y, _examples_from(stored(_measured(others), "quality-views")))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

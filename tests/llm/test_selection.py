@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from sorteio.llm.mixing import budgets, mix_sources, share_out
-from sorteio.llm.quality import fit_quality, keeps, score_quality
+from sorteio.llm.quality import _examples_from, _measured, co_train, fit_quality, keeps, page_features, score_quality
 
 
 def test_shortages_go_to_siblings_first():
@@ -55,6 +57,40 @@ def test_quality_on_held_out_documents(spark, sf_mid):
     assert score_quality(docs.limit(0), model).count() == 0
 
 
+def test_sure_documents_come_from_every_language():
+    """A view that knows the label teaches one that starts without a clue."""
+    rng = np.random.default_rng(1)
+    y = (rng.random(400) < 0.5).astype(float)
+    views = (np.column_stack([y * 4 - 2 + rng.normal(size=400) * 0.1, np.ones(400)]), np.column_stack([rng.normal(size=400), np.ones(400)]))
+    asked = []
+
+    def ask(model, good, bad):
+        asked.append((good, bad))
+        label = np.arange(200) % 2.0
+        return (np.zeros((0, 2)), np.zeros(0)), (np.column_stack([label * 6 - 3, np.ones(200)]), label)
+
+    model = co_train(views, y, ask)
+    assert len(asked) == 5 and model.page[0] > 1 and model.text[0] > 1
+
+
+def test_examples_are_taken_in_turn_from_languages_and_sources(spark):
+    text = {1: "A plain sentence about the town. ", 0: "|#|$$ 00 !! "}
+    rows = [(i, text[i % 2] * (5 + i % 7), "en" if i % 50 > 1 else "eo", f"s{i % 3}", 100) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
+    model = fit_quality(docs, labels)
+    pool = _measured(docs.where("doc_id >= 400").withColumn("label", F.lit(0))).cache()
+    ask = _examples_from(pool)
+    x, label = ask(model, 40, 40)[1]
+    assert len(label) == 80 and label.sum() == 40
+    rare = page_features(pa.RecordBatch.from_pydict({"lang": ["eo"], "source": [None], "n_chars": [1]}))[0, :64]
+    common = page_features(pa.RecordBatch.from_pydict({"lang": ["en"], "source": [None], "n_chars": [1]}))[0, :64]
+    lang = int(np.flatnonzero((rare > 0) & (common == 0))[0])
+    assert (x[:, lang] > 0).sum() >= 15  # a fiftieth of the documents, but a language like the other
+    again = ask(model, 40, 40)[1][0]
+    assert len(again) == 80
+
+
 def test_stages_keep_the_columns_and_end_in_sequences(spark, sf_small):
     docs = spark.read.parquet(f"{sf_small}/documents.parquet")
     columns = docs.columns
