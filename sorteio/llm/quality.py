@@ -175,8 +175,8 @@ def _view(rows: pa.Table | pa.RecordBatch, name: str) -> np.ndarray:
     return np.frombuffer(b"".join(rows[name].to_pylist()), np.float32).reshape(-1, _WIDTHS[name])
 
 
-def _examples_from(pool: DataFrame) -> Callable[[QualityModel, int, int], tuple[Examples, Examples]]:
-    """What ``co_train`` asks, answered from all documents of ``pool``.
+def _examples_from(pool: DataFrame, labelled: DataFrame) -> Callable[[QualityModel, int, int], tuple[Examples, Examples]]:
+    """What ``co_train`` asks, answered from all documents of ``pool`` but those in ``labelled``.
 
     Each language and source gives its surest documents in turn, so rare ones take
     part like frequent ones. No document is given to the same view twice.
@@ -200,6 +200,7 @@ def _examples_from(pool: DataFrame) -> Callable[[QualityModel, int, int], tuple[
                             names=["learner", "good", "chance", "doc_id", "lang", "source"])
 
         found = pool.mapInArrow(sure, "learner int, good int, chance double, doc_id long, lang string, source string")
+        found = found.join(labelled.select("doc_id"), "doc_id", "left_anti")  # after scoring, when rows are small
         most = F.when(F.col("good") == 1, good).otherwise(bad)
         turn = F.row_number().over(Window.partitionBy("learner", "good", "lang", "source").orderBy(F.desc("chance"), "doc_id"))
         place = F.row_number().over(Window.partitionBy("learner", "good").orderBy("turn", F.xxhash64("doc_id"), "doc_id"))
@@ -234,8 +235,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
     y = np.array(rows["label"].to_pylist(), np.float64)
     if len(set(y.tolist())) < 2:
         return None
-    others = docs.join(known, "doc_id", "left_anti").withColumn("label", F.lit(None).cast("int"))
-    return co_train((_view(rows, "text"), _view(rows, "page")), y, _examples_from(stored(_measured(others), "quality-views")))
+    pool = stored(_measured(docs.withColumn("label", F.lit(None).cast("int"))), "quality-views")
+    return co_train((_view(rows, "text"), _view(rows, "page")), y, _examples_from(pool, known))
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

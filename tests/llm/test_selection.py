@@ -79,8 +79,8 @@ def test_examples_are_taken_in_turn_from_languages_and_sources(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     labels = spark.createDataFrame([(i, i % 2) for i in range(400)], "doc_id long, quality int")
     model = fit_quality(docs, labels)
-    pool = _measured(docs.where("doc_id >= 400").withColumn("label", F.lit(0))).cache()
-    ask = _examples_from(pool)
+    pool = _measured(docs.withColumn("label", F.lit(0))).cache()
+    ask = _examples_from(pool, labels)
     x, label = ask(model, 40, 40)[1]
     assert len(label) == 80 and label.sum() == 40
     rare = page_features(pa.RecordBatch.from_pydict({"lang": ["eo"], "source": [None], "n_chars": [1]}))[0, :64]
