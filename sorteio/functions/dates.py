@@ -11,6 +11,17 @@ def month_start(c: Column | str) -> Column:
     return F.trunc(F.col(c) if isinstance(c, str) else c, "month")
 
 
+def month_number(c: Column | str) -> Column:
+    """Calendar months as consecutive integers, so that spans of months are differences."""
+    d = F.col(c) if isinstance(c, str) else c
+    return F.year(d) * 12 + F.month(d) - 1
+
+
+def month_of_number(n: Column) -> Column:
+    """First day of the month with that ``month_number``."""
+    return F.make_date(F.floor(n / 12).cast("int"), (n % 12 + 1).cast("int"), F.lit(1))
+
+
 def landing_day(arquivo: Column | str = "arquivo") -> Column:
     """The landing day encoded as ``_yyyyMMdd_`` in a landing file name."""
     c = F.col(arquivo) if isinstance(arquivo, str) else arquivo

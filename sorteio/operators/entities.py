@@ -31,11 +31,19 @@ def contracts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     return first_clean(read_landing(spark, folder, "contratos"), "contratos", columns)
 
 
+def last_clean(df: DataFrame, entity: str, columns: tuple[str, ...]) -> DataFrame:
+    """Last row per non-NULL id in input order, cleaned; only ``columns``."""
+    last = df.where("id is not null").groupBy("id").agg(F.max(F.struct(*ORDER, *columns)).alias("last")).select("id", "last.*")
+    return clean(last, entity)
+
+
 def current_contracts(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Last cleaned row per non-NULL contract id: its state as of the newest landing file."""
-    rows = read_landing(spark, folder, "contratos").where("id is not null")
-    last = rows.groupBy("id").agg(F.max(F.struct(*ORDER, *columns)).alias("last")).select("id", "last.*")
-    return clean(last, "contratos")
+    return last_clean(read_landing(spark, folder, "contratos"), "contratos", columns)
+
+
+def current_customers(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return last_clean(read_landing(spark, folder, "clientes"), "clientes", columns)
 
 
 def prizes(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
