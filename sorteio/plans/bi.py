@@ -112,7 +112,7 @@ def refresh(spark: SparkSession, folder: str, database: str, views_database: str
     return failures
 
 
-def _views_database(spark: SparkSession, database: str) -> str:
+def views_database_of(spark: SparkSession, database: str) -> str:
     """The views namespace paired with a BI namespace, stored beside it."""
     views = f"{database}_analytics"
     location = spark.sql(f"DESCRIBE DATABASE `{database}`").where("info_name = 'Location'").first()
@@ -136,14 +136,14 @@ def bi_load(spark: SparkSession, folder: str, database: str | None = None) -> Da
         read_landing(spark, folder, source)  # a missing input fails before anything is written
     database = database or fresh_database(spark, "bi")
     setup(spark, database, calendar)
-    return refresh(spark, folder, database, _views_database(spark, database))
+    return refresh(spark, folder, database, views_database_of(spark, database))
 
 
 def bi_views_publish(spark: SparkSession, folder: str, database: str | None = None) -> DataFrame:
     """Publish the views over a BI model refreshed from the landing tables."""
     database = database or fresh_database(spark, "bi")
     bi_load(spark, folder, database)
-    return publish_views(spark, database, _views_database(spark, database))
+    return publish_views(spark, database, views_database_of(spark, database))
 
 
 BI_LOAD_SQL = " UNION ALL ".join(
