@@ -14,11 +14,25 @@ from pyspark.sql import functions as F
 from sorteio.functions import trim_unicode
 
 # Strict JSON: single quotes are not string delimiters.
-_JSON_OPTIONS = {"allowSingleQuotes": "false"}
+_JSON_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+# A JSON string, or else a number; numbers end up between the two marks, strings before an empty pair.
+_STRING_OR_NUMBER = r'("(?:[^"\\]++|\\.)*+")|(-?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)'
+_OPEN, _CLOSE = "\x01", "\x02"  # never part of valid JSON
+
+
+def _numbers_as_text(text: Column) -> Column:
+    """Valid JSON with every number as a string, as the parser would write 13.60 as 13.6."""
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, f"$1{_OPEN}$2{_CLOSE}")
+    return F.translate(F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit("")), _OPEN + _CLOSE, '""')
 
 
 def _elements(text: Column) -> Column:
-    return F.when(text.startswith("["), F.from_json(text, "array<string>", _JSON_OPTIONS))
+    """Elements of a JSON array as text; NULL for anything else, also for an array with text after it."""
+    # The parser stops at the end of the first value. With a second one behind it in another array it must go on.
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", _JSON_OPTIONS)) == 2
+    return F.when(text.startswith("[") & alone, F.from_json(_numbers_as_text(text), "array<string>", _JSON_OPTIONS))
 
 
 def _has_key(arr: Column, key: str) -> Column:
@@ -51,7 +65,7 @@ def reject_reason(payload: Column) -> Column:
     t = trim_unicode(payload)
     arr = _elements(t)
     parsed = F.try_parse_json(t)
-    return (F.when((t == "") | (F.json_array_length(t) == 0), F.lit("empty"))
-            .when(parsed.isNull(), F.lit("invalid_json"))
+    return (F.when((t == "") | F.coalesce(F.size(arr) == 0, F.lit(False)), F.lit("empty"))
+            .when(parsed.isNull() | (t.startswith("[") & arr.isNull()), F.lit("invalid_json"))
             .when(arr.isNull(), F.lit("not_a_list"))
             .when(~(_has_key(arr, "data") & _has_key(arr, "valor")), F.lit("missing_keys")))

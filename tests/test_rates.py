@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from sorteio.operators import series
 from sorteio.plans import rates
 from sorteio.session import fresh_location
+from sorteio.sources.series import decode_payloads, reject_reason
 
 WS = ("\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
       + "\u2028\u2029\u202f\u205f\u3000")
@@ -177,3 +178,16 @@ def test_refresh_without_cache_or_series_gives_null_yield(spark):
     obs = series.observations(p)
     out = rates.refresh(spark, obs, fresh_location(spark, "test-cache"), fresh_location(spark, "test-run"))
     assert out.count() == 0
+
+
+def test_text_after_the_array_is_rejected_and_numbers_keep_their_digits(spark):
+    # Made-up payloads, some deliberately malformed.
+    payloads = ['[{"data": "1", "valor": 13.60}, {"valor": -1e3, "data": 7}, {"data": "a 1.50, \\"2.0\\" \\\\", "valor": "0.10"}, 5.0, null, {"data": null}]',
+                '[{"data": "1", "valor": "2"}] <html>', '[{"data": "1", "valor": 2}]]', '[{"data": "1", "valor": 2}], [3]', '[{"data": 01, "valor": 2}]',
+                '[{5: 1, "data": 1, "valor": 2}]', '[{"data": "' + '\\"x' * 50_000 + '", "valor": 2}]']
+    df = spark.createDataFrame(list(enumerate(payloads)), "series_id int, payload string").withColumn("fetched_at", F.current_timestamp())
+    got = {(r.series_id, r.position): (r.data, r.valor) for r in decode_payloads(df).collect()}
+    assert got.pop((6, 0)) == ('"x' * 50_000, "2")
+    assert got == {(0, 0): ("1", "13.60"), (0, 1): ("7", "-1e3"), (0, 2): ('a 1.50, "2.0" \\', "0.10"), (0, 3): (None, None), (0, 4): (None, None), (0, 5): (None, None)}
+    reasons = [r[0] for r in df.union(df.limit(1).withColumn("payload", F.lit("[] x"))).select(reject_reason(F.col("payload"))).collect()]
+    assert reasons == [None] + ["invalid_json"] * 5 + [None, "invalid_json"]
