@@ -59,6 +59,9 @@ class CachedEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
+        # A token of the tokenizer's own that splits a text wherever it stands, before anything else is done to it.
+        self._mark_id, self._mark = next(((i, t.content) for i, t in self._tokenizer.get_added_tokens_decoder().items()
+                                          if t.content and not (t.normalized or t.lstrip or t.rstrip or t.single_word)), (-1, None))
         self._max_pieces = max_pieces
         self._forget()
 
@@ -68,15 +71,29 @@ class CachedEncoder:
         self._ends = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
+    def _encode_apart(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces and how many each has.
+
+        One text with a mark between the pieces takes much less time than a text for
+        each. Should a piece hold the mark itself, they are encoded one by one.
+        """
+        if self._mark and (text := self._mark.join(pieces)).count(self._mark) == len(pieces) - 1:
+            ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+            marks = np.flatnonzero(ids == self._mark_id)
+            if len(marks) == len(pieces) - 1:
+                return np.delete(ids, marks), np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
+        found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+        return np.fromiter((t for one in found for t in one), np.uint32), np.array([len(one) for one in found])
+
     def _learn(self, keys: np.ndarray, pieces: list[str]) -> None:
         ids: list[np.ndarray] = [self._ids]
-        counts: list[int] = []
+        counts: list[np.ndarray] = []
         for i in range(0, len(pieces), _WORDS_AT_ONCE):
-            found = [e.ids for e in self._tokenizer.encode_batch_fast(pieces[i:i + _WORDS_AT_ONCE], add_special_tokens=False)]
-            counts += map(len, found)
-            ids.append(np.fromiter((t for one in found for t in one), np.uint32))
+            found, n = self._encode_apart(pieces[i:i + _WORDS_AT_ONCE])
+            ids.append(found)
+            counts.append(n)
         rows = len(self._ends) - 1 + np.arange(len(keys))
-        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(counts)])
+        self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(np.concatenate(counts))])
         self._ids = np.concatenate(ids)
         place = np.searchsorted(self._keys, keys)
         self._keys = np.insert(self._keys, place, keys)

@@ -32,6 +32,18 @@ def test_cached_encoder_equals_tokenizer(name):
             assert ids[a:b].tolist() == plain.encode(text or "", add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_pieces_that_hold_parts_of_special_tokens(name):
+    # Made-up texts that hold special tokens whole, in part, and next to each other.
+    path = tokenizer_file(name)
+    plain = Tokenizer.from_file(path)
+    marks = [t.content for t in plain.get_added_tokens_decoder().values()]
+    for texts in ([f"a {m} b{m}{m} {m[:-1]} {m[1:]} {m[:3]}" for m in marks] + ["x <| |> y"], [m[:k] + " " + m[k:] for m in marks for k in range(1, len(m))]):
+        ids, ends = CachedEncoder(path).encode(*text_buffer(pa.array(texts)))
+        for text, a, b in zip(texts, ends[:-1], ends[1:]):
+            assert ids[a:b].tolist() == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_long_words_made_to_share_a_sum_get_their_own_ids():
     # Two words whose difference vanishes in any sum of powers modulo 2^64.
     first = "".join("ab"[i.bit_count() % 2] for i in range(2048))
