@@ -3,7 +3,9 @@
 The star tables keep a list of the files they were loaded from. A correction finds
 the files whose standing has changed, and evaluates anew only the ids that occur in
 them and the rows whose parent came or went. Afterwards the tables hold what a
-quarantine load of all valid files into empty tables would store.
+quarantine load of all valid files into empty tables would store. New files are late
+files too, so corrections take the place of further loads, which would bring the rows
+of withdrawn files back.
 
 Stored tables are Parquet, so a table that loses or changes rows is copied with
 those rows exchanged; one that only gains rows is appended to. All tables, the
