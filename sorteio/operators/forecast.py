@@ -32,6 +32,8 @@ def redemption_forecast(contracts: DataFrame, redemptions: DataFrame, as_of: str
     counted = (started.join(redeemed, "id", "left")
                .groupBy(month_number("data_inicio").alias("start"), month_number("r.data_resgate").alias("end"))
                .agg(F.count(F.lit(1)).alias("n"), F.sum("r.valor").alias("total"), F.count("r.valor").alias("paid")))
+    # Kept, as what follows reads the grid several times and would count all contracts anew for each.
+    counted = counted.checkpoint(eager=True)
 
     # Ages that the contracts of a grid cell had in the observed months, up to their redemption.
     low = F.greatest(F.lit(first), F.col("start")) - F.col("start")

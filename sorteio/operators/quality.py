@@ -11,8 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sorteio.functions import age_band, clean_text, is_number_text, landing_day
-from sorteio.functions.parse import number_to_decimal
+from sorteio.functions import age_band, clean_text, landing_day
+from sorteio.functions.parse import number_of, number_to_decimal
 from sorteio.operators.clean import clean
 from sorteio.operators.dedup import ORDER, first_per_key
 from sorteio.operators.lookup import lookup
@@ -36,10 +36,10 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
 
 def amount_failure(raw: Column) -> Column:
     """``not_a_number``, ``overflow`` or NULL for a raw amount text (NULL passes)."""
-    t = clean_text(raw)
-    return (F.when(t.isNull(), F.lit(None).cast("string"))
-            .when(~is_number_text(t), F.lit("not_a_number"))
-            .when(number_to_decimal(t).isNull(), F.lit("overflow")))
+    number = number_of(raw)
+    # Good amounts, nearly all, are settled by the first condition.
+    return (F.when(number_to_decimal(number).isNotNull() | clean_text(raw).isNull(), F.lit(None).cast("string"))
+            .when(number == "", F.lit("not_a_number")).otherwise(F.lit("overflow")))
 
 
 def state_failure(raw: Column) -> Column:

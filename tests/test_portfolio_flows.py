@@ -63,3 +63,8 @@ def test_extract_shows_no_rare_pair(spark, sf_small, smallest):
     for r in got:
         holders[r.estado, r.faixa_etaria].add(r.chave_cliente)
     assert set(holders) - {(None, None)} == shown and all(len(holders[p]) >= smallest for p in shown)
+
+
+def test_forecast_counts_contracts_once(spark, sf_small):
+    plan = portfolio.redemption_forecast(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert "parquet" not in plan  # the grid is kept, so that no later step reads the tables again
