@@ -89,7 +89,7 @@ def correct(spark: SparkSession, landing: dict[str, DataFrame], database: str, w
         stored = spark.table(name(database, TARGET[entity]))
         valid = landing[entity].where(~withdrawn)
         ids = landing[entity].join(changed[entity], "arquivo", "left_semi").select("id")
-        parents = None
+        missing = None
         if entity in REFERENCES:
             ref, parent = REFERENCES[entity]
             moved = differences[parent].where("change != 'changed'")
@@ -99,7 +99,9 @@ def correct(spark: SparkSession, landing: dict[str, DataFrame], database: str, w
         ids = _stage(ids.where("id is not null").distinct(), f"{staging}/{entity}-ids")
         without_id = valid.where("id is null").join(changed[entity], "arquivo", "left_semi").select(*valid.columns)
         again = valid.join(ids, "id", "left_semi").select(*valid.columns).union(without_id)
-        lines = _stage(star.evaluate(again, entity, ids.limit(0), parents), f"{staging}/{entity}")
+        if entity in REFERENCES:
+            missing = _stage(star.missing_parents(again, entity, parents), f"{staging}/{entity}-missing")
+        lines = _stage(star.evaluate(again, entity, ids.limit(0), missing), f"{staging}/{entity}")
         differences[entity] = _stage(_differences(stored, star.loaded_rows(lines), ids), f"{staging}/{entity}-changes")
 
         kept = stored_rejects.where(F.col("table_name") == entity).join(ids, "id", "left_anti").withColumn("_no_id", F.col("id").isNull())

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sorteio.operators import entities
+from sorteio.operators.dedup import rank_rows_per_key
 from sorteio.plans import star, warehouse
 from sorteio.session import fresh_name
 from sorteio.sources import publish
@@ -142,3 +143,18 @@ def test_stored_rows_equal_sql_and_report_reads_only_them(spark, sf_small, tmp_p
     mean = contracts.where("tipo_titulo = 'Anual'").agg(F.avg("valor_mensal")).first()[0]
     assert abs(float(values["media_por_tipo", "Anual"]) - float(mean)) < 0.0051
     assert sum(v for (d, _), v in values.items() if d == "contratos_por_faixa") <= contracts.count()
+
+
+def test_lines_are_shuffled_once(spark):
+    # Made-up rows: a line landed twice, a later row of its id, and two lines without an id.
+    rows = spark.createDataFrame([(1, "a", 2), (1, "a", 2), (1, "b", 2), (None, "a", 3), (None, "a", 4)], "id long, arquivo string, linha long")
+    ranked = rank_rows_per_key(rows)
+    assert ranked._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = sorted((r.id or 0, r.arquivo, r.linha, r._copies, r._candidate) for r in ranked.collect())
+    assert got == [(0, "a", 3, 1, False), (0, "a", 4, 1, False), (1, "a", 2, 2, True), (1, "b", 2, 1, False)]
+
+
+def test_missing_parents_come_once(spark):
+    # Made-up references: customer 8 is missing and has two contracts.
+    contracts = spark.createDataFrame([(1, 7), (2, 8), (3, 8), (4, None)], "id long, cliente_id long")
+    assert [r.id for r in star.missing_parents(contracts, "contratos", spark.createDataFrame([(7,)], "id long")).collect()] == [8]
