@@ -29,11 +29,13 @@ from __future__ import annotations
 import datetime
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sorteio.functions import landing_day, month_start
 from sorteio.operators.clean import clean
+from sorteio.operators.dedup import rank_rows_per_key
+from sorteio.operators.lookup import lookup
 from sorteio.operators.quality import AMOUNT_COLUMNS, REFERENCES, amount_failure, state_failure
 from sorteio.plans import star, warehouse
 from sorteio.plans.star import ENTITY_ORDER, OUTCOMES, TARGET, name
@@ -95,9 +97,9 @@ def _apply_late_files(spark: SparkSession, landing: dict[str, DataFrame], databa
     evaluated = warehouse.evaluate_all(spark, late, database, fresh_location(spark, "late-files"), "loaded")
     warehouse.store(spark, database, evaluated)
     by_day = {"mode": "append", "partitionBy": "landing_day"}
-    star.union_all([star.reject_rows(df, e) for e, df in evaluated.items()]).write.parquet(f"{state}/rejects", **by_day)
+    star.union_all([star.reject_rows(df, e) for e, df in evaluated.items()]).repartition("landing_day").write.parquet(f"{state}/rejects", **by_day)
     counts = [_counts_per_day(df.withColumn("day", landing_day("arquivo")), e) for e, df in evaluated.items()]
-    star.union_all(counts).write.parquet(f"{state}/ledger", **by_day)
+    star.union_all(counts).coalesce(1).write.parquet(f"{state}/ledger", **by_day)
     _record_files(spark, state, evaluated)
 
 
@@ -110,52 +112,50 @@ def landing_days(frames: list[DataFrame]) -> list[datetime.date]:
     return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
 
 
-def _lines_by_day(df: DataFrame, entity: str) -> DataFrame:
-    """Landing lines with copies, landing day and the candidate flag of their day."""
-    pre = df.select("*", landing_day("arquivo").alias("day"))
-    others = [c for c in pre.columns if c not in ("id", "arquivo", "linha")]
-    lines = (pre.groupBy("id", "arquivo", "linha")
-             .agg(F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in others]))
-    firsts = (lines.where(F.col("id").isNotNull()).groupBy("id", "day")
-              .agg(F.min(F.struct("arquivo", "linha")).alias("_first")))
-    return lines.join(firsts, ["id", "day"], "left").withColumn(
-        "_candidate", F.col("id").isNotNull() & (F.struct("arquivo", "linha") == F.col("_first")))
+def late_parents(df: DataFrame, entity: str, parent_avail: DataFrame) -> DataFrame:
+    """Parents that are missing on the first day a row refers to them: ``id, avail`` (NULL if never there).
+
+    ``parent_avail`` maps parent ids to the first day they are available (stored
+    parents: year 1). References to any other parent pass on every day, so whole rows
+    need to meet only these few.
+    """
+    ref, _ = REFERENCES[entity]
+    first = df.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("id")).agg(F.min(landing_day("arquivo")).alias("_from"))
+    return first.join(parent_avail, "id", "left").where("avail is null or avail > _from").select("id", "avail")
 
 
-def evaluate_days(df: DataFrame, entity: str, stored: DataFrame, parent_avail: DataFrame | None) -> DataFrame:
+def evaluate_days(df: DataFrame, entity: str, stored: DataFrame, late: DataFrame | None) -> DataFrame:
     """Outcome of each landing line under day-by-day application.
 
-    ``stored`` holds ids stored before the run; ``parent_avail`` maps parent
-    ids to the first day they are available (stored parents: year 1).
+    ``stored`` holds ids stored before the run; ``late`` the parents that are not there
+    for every reference (see ``late_parents``).
     Adds ``load_day`` (per id), ``reason``, ``outcome`` and the cleaned values.
     """
     raw_cols = [c for c in df.columns if c not in ("arquivo", "linha")]
-    lines = _lines_by_day(df, entity)
-    lines = lines.join(stored.select("id", F.lit(True).alias("_stored")), "id", "left")
-    static = [amount_failure(F.col(AMOUNT_COLUMNS[entity]))]
+    lines = rank_rows_per_key(df, "id").withColumn("day", landing_day("arquivo"))
+    of_day = Window.partitionBy("_spot", "id", "day").orderBy("arquivo", "linha")
+    lines = lines.withColumn("_candidate", F.col("id").isNotNull() & (F.row_number().over(of_day) == 1))
+    lines = lines.join(stored.select(F.col("id").alias("_spot"), F.lit(True).alias("_stored")), "_spot", "left")
+    checks = [amount_failure(F.col(AMOUNT_COLUMNS[entity]))]
     if entity == "clientes":
-        static.append(state_failure(F.col("estado")))
-    checks = static
+        checks.append(state_failure(F.col("estado")))
     if entity in REFERENCES:
         ref, _ = REFERENCES[entity]
-        lines = lines.join(parent_avail.select(F.col("id").alias(ref), F.col("avail").alias("_avail")), ref, "left")
-        fk_ok = F.col(ref).isNull() | (F.col("_avail").isNotNull() & (F.col("_avail") <= F.col("day")))
-        checks = static + [F.when(~fk_ok, F.lit("fk_missing"))]
-    first_fail = F.coalesce(*checks) if len(checks) > 1 else checks[0]
-    lines = lines.withColumn("_fail", F.when(F.col("_candidate") & F.col("_stored").isNull(), first_fail))
-    load_day = (lines.where(F.col("_candidate") & F.col("_stored").isNull() & F.col("_fail").isNull())
-                .groupBy("id").agg(F.min("day").alias("load_day")))
-    j = lines.join(load_day, "id", "left")
+        lines = lookup(lines, late.select(F.col("id").alias(ref), F.lit(True).alias("_late"), F.col("avail").alias("_avail")), ref)
+        checks.append(F.when(F.col("_late") & (F.col("_avail").isNull() | (F.col("_avail") > F.col("day"))), F.lit("fk_missing")))
+    lines = lines.withColumn("_fail", F.when(F.col("_candidate") & F.col("_stored").isNull(), F.coalesce(*checks)))
+    passes = F.col("_candidate") & F.col("_stored").isNull() & F.col("_fail").isNull()
+    j = lines.withColumn("load_day", F.min(F.when(passes, F.col("day"))).over(Window.partitionBy("_spot", "id"))).drop("_spot")
     reason = (F.when(F.col("id").isNull(), F.lit("null_key"))
               .when(F.col("_stored").isNotNull(), F.lit(None).cast("string"))
               .when(F.col("_candidate") & (F.col("load_day").isNull() | (F.col("day") < F.col("load_day"))),
                     F.col("_fail")))
-    outcome = (F.when(reason.isNotNull(), F.lit("rejected"))
+    outcome = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
                .when(F.col("_stored").isNotNull(), F.lit("skipped"))
                .when(F.col("_candidate") & (F.col("day") == F.col("load_day")), F.lit("loaded"))
                .otherwise(F.lit("skipped")))
-    out = j.select("*", reason.alias("reason"), outcome.alias("outcome"), F.to_json(F.struct(*raw_cols)).alias("_raw"))
-    return clean(out, entity)
+    raw = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*raw_cols)))
+    return clean(j.withColumn("reason", reason).select("*", outcome.alias("outcome"), raw.alias("_raw")), entity)
 
 
 def _counts_per_day(lines: DataFrame, entity: str) -> DataFrame:
@@ -179,11 +179,12 @@ def _stage_batch(spark: SparkSession, landing: dict[str, DataFrame], database: s
         names = F.col("arquivo").between(f"{entity}_{days[0]:%Y%m%d}", f"{entity}_{days[-1]:%Y%m%d}~")
         window = landing[entity].where(names & landing_day("arquivo").isin(days))
         stored = star.stored_ids(spark, database, TARGET[entity])
-        parent_avail = None
+        late = None
         if entity in REFERENCES:
             _, parent = REFERENCES[entity]
-            parent_avail = avail[parent]
-        lines = evaluate_days(window, entity, stored, parent_avail)
+            late_parents(window, entity, avail[parent]).write.mode("overwrite").parquet(f"{batch}/{entity}-late-parents")
+            late = spark.read.parquet(f"{batch}/{entity}-late-parents")
+        lines = evaluate_days(window, entity, stored, late)
         lines.write.mode("overwrite").parquet(f"{batch}/{entity}")
         lines = spark.read.parquet(f"{batch}/{entity}")
         if entity in ("clientes", "contratos"):
@@ -202,12 +203,13 @@ def _commit_batch(spark: SparkSession, database: str, state: str, batch: str) ->
         tables.append(rows, name(database, TARGET[entity]))
     rejects = star.union_all([
         star.reject_rows(spark.read.parquet(f"{batch}/{e}"), e) for e in ENTITY_ORDER])
-    (rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Rows of one day meet first; otherwise every task would write a file for each day.
+    (rejects.repartition("landing_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_day").parquet(f"{state}/rejects"))
     star.rebuild_kpi(spark, database)
     _record_files(spark, state, {e: spark.read.parquet(f"{batch}/{e}") for e in ENTITY_ORDER})
     counts = spark.read.parquet(f"{batch}/counts")
-    (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (counts.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("landing_day").parquet(f"{state}/ledger"))
 
 
