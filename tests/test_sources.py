@@ -56,3 +56,11 @@ def test_missing_landing_table_fails_at_once(spark, tmp_path):
     import pytest
     with pytest.raises(Exception):
         warehouse.read_all(spark, str(tmp_path))
+
+
+def test_lines_are_bound_without_a_shuffle(spark, tmp_path):
+    # A made-up landing file with a line break inside a value.
+    _write(str(tmp_path), "clientes_20230103_000.csv", 'id,nome\n1,"Ana\nMaria"\n2,Rui\n')
+    lines = read_landing_csv(spark, str(tmp_path), "clientes")
+    assert "Exchange" not in lines._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.linha, r.id, r.nome) for r in lines.collect()) == [(2, 1, "Ana\nMaria"), (3, 2, "Rui")]
