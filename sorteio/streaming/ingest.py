@@ -132,7 +132,9 @@ def update_monthly_kpi(batch: DataFrame, state: str) -> None:
     rows.write.mode("overwrite").parquet(f"{state}/batch")
     rows = spark.read.parquet(f"{state}/batch")
     seen = _read_or_empty(spark, seen_path, SEEN_SCHEMA)
-    rows.join(seen.select("id"), "id", "left_anti").write.mode("append").partitionBy("mes").parquet(seen_path)
+    # Rows of one month meet first; otherwise every task would write a file for each month.
+    (rows.join(seen.select("id"), "id", "left_anti").repartition("mes")
+     .write.mode("append").partitionBy("mes").parquet(seen_path))
     months = [r[0] for r in rows.select("mes").distinct().collect()]
     seen = spark.read.schema(SEEN_SCHEMA).parquet(seen_path)
     touched = seen.where(F.col("mes").isin([m for m in months if m is not None]) |
