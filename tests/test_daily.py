@@ -104,9 +104,9 @@ def test_late_days_and_late_files_are_applied_once(spark, tmp_path):
         assert daily.update_kpi(spark, folder, f"{state}-kpi").first().total_mensal == 100 * loaded
 
 
-def test_rejects_of_a_day_lie_in_one_file(spark, few_days, tmp_path):
+def test_rejects_of_a_day_lie_in_one_file(spark, sf_small, tmp_path):
     db = fresh_name("test_daily_files")
-    daily.apply_days(spark, few_days, db, str(tmp_path))
+    daily.apply_days(spark, sf_small, db, str(tmp_path))
     files = [r.f for r in spark.read.parquet(f"{tmp_path}/rejects").select(F.input_file_name().alias("f")).distinct().collect()]
     folders = [f.rsplit("/", 1)[0] for f in files]
     assert len(folders) > 1 and len(folders) == len(set(folders))
