@@ -25,17 +25,24 @@ CONTRACT_COLUMNS = ["id", "cliente_id", "valor_mensal", "data_inicio", "status",
 FACT_SCHEMA = "fact_table string, id bigint, contrato_id bigint, data date, valor decimal(12,2)"
 
 
-def landing_stream(spark: SparkSession, path: str, entity: str, files_per_batch: int = 128,
+# Bytes of landing files of one entity that a micro-batch takes at most.
+BATCH_BYTES = 512 << 20
+
+
+def landing_stream(spark: SparkSession, path: str, entity: str, files_per_batch: int | None = None,
                    fmt: str = "parquet") -> DataFrame:
     """A stream of landing rows of one entity from the landing files under ``path``.
 
-    Files are taken oldest first; ``files_per_batch`` bounds a micro-batch.
+    Files are taken oldest first. A micro-batch is bounded by the size of its files, as
+    each one also reads the ids stored so far: a backlog of many small files then costs
+    few micro-batches. ``files_per_batch`` bounds it by their number instead.
     ``fmt="parquet"`` reads files that carry ``arquivo`` and ``linha``;
     ``fmt="csv"`` reads headered landing CSV files with the entity's columns
     in declared order, ``arquivo`` being the file name and ``linha`` numbered
     per file in each micro-batch (see ``as_landing_rows``).
     """
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    bound = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    reader = spark.readStream.option(*bound)
     if fmt == "parquet":
         return reader.schema(struct_type(LANDING[entity])).parquet(path)
     cols = [c for c, _ in LANDING[entity] if c not in ("arquivo", "linha")]
@@ -101,7 +108,7 @@ def append_new_contracts(batch: DataFrame, table_path: str) -> None:
     first.join(stored, "id", "left_anti").select(*CONTRACT_COLUMNS).write.mode("append").parquet(table_path)
 
 
-def ingest_contracts(spark: SparkSession, source: str, state: str, files_per_batch: int = 128,
+def ingest_contracts(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """Run the contract stream over every available file; returns the contract table."""
     table = f"{state}/fact_contrato"
@@ -144,7 +151,7 @@ def update_monthly_kpi(batch: DataFrame, state: str) -> None:
      .partitionBy("mes").parquet(kpi_path))
 
 
-def stream_monthly_contributions(spark: SparkSession, source: str, state: str, files_per_batch: int = 128,
+def stream_monthly_contributions(spark: SparkSession, source: str, state: str, files_per_batch: int | None = None,
                                  fmt: str = "parquet") -> DataFrame:
     """Run the KPI stream over every available file; returns the KPI table."""
     stream = landing_stream(spark, source, "contratos", files_per_batch, fmt)
@@ -256,7 +263,7 @@ def _number_fact_lines(batch: DataFrame) -> DataFrame:
     return numbered.select(key("id"), key("contrato_id"), "data", "valor", "arquivo", "linha", "_entity")
 
 
-def ingest_facts(spark: SparkSession, sources: dict[str, str], state: str, files_per_batch: int = 128,
+def ingest_facts(spark: SparkSession, sources: dict[str, str], state: str, files_per_batch: int | None = None,
                  fmt: str = "parquet") -> DataFrame:
     """Run the union stream of contract, prize and redemption files; returns fact statuses."""
     position = ["arquivo", "linha"] if fmt == "parquet" else ["arquivo", "_block"]
