@@ -158,3 +158,8 @@ def test_missing_parents_come_once(spark):
     # Made-up references: customer 8 is missing and has two contracts.
     contracts = spark.createDataFrame([(1, 7), (2, 8), (3, 8), (4, None)], "id long, cliente_id long")
     assert [r.id for r in star.missing_parents(contracts, "contratos", spark.createDataFrame([(7,)], "id long")).collect()] == [8]
+
+
+def test_lines_are_sorted_once(spark):
+    rows = spark.range(3).selectExpr("id", "'a' AS arquivo", "id AS linha")
+    assert rank_rows_per_key(rows)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
