@@ -25,7 +25,9 @@ def month_of_number(n: Column) -> Column:
 def landing_day(arquivo: Column | str = "arquivo") -> Column:
     """The landing day encoded as ``_yyyyMMdd_`` in a landing file name."""
     c = F.col(arquivo) if isinstance(arquivo, str) else arquivo
-    return F.try_to_date(F.regexp_extract(c, r"_([0-9]{8})_", 1), "yyyyMMdd")
+    # Read by a cast, several times faster than by a date pattern; it also knows a year 0, which dates lack.
+    dashed = F.regexp_replace(F.regexp_extract(c, r"_([0-9]{8})_", 1), "^(?!0000)(.{4})(.{2})(.{2})$", "$1-$2-$3")
+    return dashed.try_cast("date")
 
 
 def calendar_attributes(dt: Column | str = "dt") -> dict[str, Column]:

@@ -36,7 +36,7 @@ from sorteio.functions import landing_day, month_start
 from sorteio.operators.clean import clean
 from sorteio.operators.dedup import rank_rows_per_key
 from sorteio.operators.lookup import lookup
-from sorteio.operators.quality import AMOUNT_COLUMNS, REFERENCES, amount_failure, state_failure
+from sorteio.operators.quality import REFERENCES
 from sorteio.plans import star, warehouse
 from sorteio.plans.star import ENTITY_ORDER, OUTCOMES, TARGET, name
 from sorteio.session import fresh_database, fresh_location
@@ -71,19 +71,32 @@ def applied_files(spark: SparkSession, state: str) -> DataFrame:
     return read_or_empty(spark, f"{state}/files", FILES_SCHEMA)
 
 
+def landing_files(df: DataFrame) -> DataFrame:
+    """The files that rows of ``df`` came in, each once with its landing day: ``arquivo, landing_day``.
+
+    Days are read from these few names instead of from every row.
+    """
+    return df.select("arquivo").distinct().withColumn("landing_day", landing_day("arquivo"))
+
+
 def _record_files(spark: SparkSession, state: str, lines: dict[str, DataFrame]) -> None:
-    files = star.union_all([df.select(F.lit(e).alias("table_name"), "arquivo", landing_day("arquivo").alias("landing_day")).distinct()
-                            for e, df in lines.items()])
+    files = star.union_all([landing_files(df).withColumn("table_name", F.lit(e)) for e, df in lines.items()])
     (files.join(applied_files(spark, state), ["table_name", "arquivo"], "left_anti").select("table_name", "arquivo", "landing_day")
      .coalesce(1).write.mode("append").parquet(f"{state}/files"))
 
 
+def late_files(spark: SparkSession, landing: dict[str, DataFrame], state: str) -> DataFrame:
+    """Files that arrived for an applied day after that day was applied."""
+    files = applied_files(spark, state)
+    listed = star.union_all([landing_files(df).withColumn("table_name", F.lit(e)) for e, df in landing.items()])
+    return (listed.join(files.select("landing_day").distinct(), "landing_day", "left_semi")
+            .join(files, ["table_name", "arquivo"], "left_anti").select("table_name", "arquivo"))
+
+
 def late_rows(spark: SparkSession, landing: dict[str, DataFrame], state: str) -> dict[str, DataFrame]:
     """Rows of files that arrived for an applied day after that day was applied."""
-    files = applied_files(spark, state)
-    days = files.select("landing_day").distinct()
-    return {e: (df.withColumn("landing_day", landing_day("arquivo")).join(days, "landing_day", "left_semi")
-                .join(files.where(F.col("table_name") == e), "arquivo", "left_anti").select(*df.columns)) for e, df in landing.items()}
+    late = late_files(spark, landing, state)
+    return {e: df.join(F.broadcast(late.where(F.col("table_name") == e)), "arquivo", "left_semi").select(*df.columns) for e, df in landing.items()}
 
 
 def _apply_late_files(spark: SparkSession, landing: dict[str, DataFrame], database: str, state: str) -> None:
@@ -91,9 +104,9 @@ def _apply_late_files(spark: SparkSession, landing: dict[str, DataFrame], databa
 
     A run stopped after the rows were stored counts them again, as skipped.
     """
-    late = late_rows(spark, landing, state)
-    if star.union_all([df.select("arquivo") for df in late.values()]).isEmpty():
+    if late_files(spark, landing, state).isEmpty():
         return
+    late = late_rows(spark, landing, state)
     evaluated = warehouse.evaluate_all(spark, late, database, fresh_location(spark, "late-files"), "loaded")
     warehouse.store(spark, database, evaluated)
     by_day = {"mode": "append", "partitionBy": "landing_day"}
@@ -107,11 +120,16 @@ def landing_days(frames: list[DataFrame]) -> list[datetime.date]:
     """Distinct landing days, ascending (one row per calendar day reaches the driver)."""
     days = None
     for f in frames:
-        d = f.select(landing_day("arquivo").alias("d")).distinct()
+        d = landing_files(f).select(F.col("landing_day").alias("d"))
         days = d if days is None else days.unionByName(d)
     return sorted(r[0] for r in days.distinct().collect() if r[0] is not None)
 
 
+def with_day(df: DataFrame) -> DataFrame:
+    """Add the landing day as ``day``, where the rows do not carry it yet."""
+    return df if "day" in df.columns else df.withColumn("day", landing_day("arquivo"))
+
+
 def late_parents(df: DataFrame, entity: str, parent_avail: DataFrame) -> DataFrame:
     """Parents that are missing on the first day a row refers to them: ``id, avail`` (NULL if never there).
 
@@ -120,7 +138,7 @@ def late_parents(df: DataFrame, entity: str, parent_avail: DataFrame) -> DataFra
     need to meet only these few.
     """
     ref, _ = REFERENCES[entity]
-    first = df.where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("id")).agg(F.min(landing_day("arquivo")).alias("_from"))
+    first = with_day(df).where(F.col(ref).isNotNull()).groupBy(F.col(ref).alias("id")).agg(F.min("day").alias("_from"))
     return first.join(parent_avail, "id", "left").where("avail is null or avail > _from").select("id", "avail")
 
 
@@ -131,21 +149,22 @@ def evaluate_days(df: DataFrame, entity: str, stored: DataFrame, late: DataFrame
     for every reference (see ``late_parents``).
     Adds ``load_day`` (per id), ``reason``, ``outcome`` and the cleaned values.
     """
-    raw_cols = [c for c in df.columns if c not in ("arquivo", "linha")]
-    lines = rank_rows_per_key(df, "id").withColumn("day", landing_day("arquivo"))
-    of_day = Window.partitionBy("_spot", "id", "day").orderBy("arquivo", "linha")
-    lines = lines.withColumn("_candidate", F.col("id").isNotNull() & (F.row_number().over(of_day) == 1))
-    lines = lines.join(stored.select(F.col("id").alias("_spot"), F.lit(True).alias("_stored")), "_spot", "left")
-    checks = [amount_failure(F.col(AMOUNT_COLUMNS[entity]))]
-    if entity == "clientes":
-        checks.append(state_failure(F.col("estado")))
+    raw_cols = [c for c in df.columns if c not in ("arquivo", "linha", "day")]
+    df = with_day(df)
+    checks = star.value_checks(entity)
     if entity in REFERENCES:
+        # Looked up before the rows are dealt out by id, as all that follows goes by id.
         ref, _ = REFERENCES[entity]
-        lines = lookup(lines, late.select(F.col("id").alias(ref), F.lit(True).alias("_late"), F.col("avail").alias("_avail")), ref)
+        df = lookup(df, late.select(F.col("id").alias(ref), F.lit(True).alias("_late"), F.col("avail").alias("_avail")), ref)
         checks.append(F.when(F.col("_late") & (F.col("_avail").isNull() | (F.col("_avail") > F.col("day"))), F.lit("fk_missing")))
-    lines = lines.withColumn("_fail", F.when(F.col("_candidate") & F.col("_stored").isNull(), F.coalesce(*checks)))
-    passes = F.col("_candidate") & F.col("_stored").isNull() & F.col("_fail").isNull()
-    j = lines.withColumn("load_day", F.min(F.when(passes, F.col("day"))).over(Window.partitionBy("_spot", "id"))).drop("_spot")
+    lines = rank_rows_per_key(df, "id", per=("day",))
+    lines = lines.join(stored.select(F.col("id").alias("_spot"), F.lit(True).alias("_stored")), "_spot", "left")
+    tried = F.col("_candidate") & F.col("_stored").isNull()
+    lines = star.clean_received(lines, entity, raw_cols).withColumn("_fail", F.when(tried, F.coalesce(*checks)))
+    raw = F.when(F.col("id").isNull() | F.col("_fail").isNotNull(), F.to_json("_received"))
+    lines = lines.withColumn("_raw", raw).drop("_received", "_late", "_avail")
+    passes = tried & F.col("_fail").isNull()
+    j = lines.withColumn("load_day", F.min(F.when(passes, F.col("day"))).over(Window.partitionBy("_spot", "id")))
     reason = (F.when(F.col("id").isNull(), F.lit("null_key"))
               .when(F.col("_stored").isNotNull(), F.lit(None).cast("string"))
               .when(F.col("_candidate") & (F.col("load_day").isNull() | (F.col("day") < F.col("load_day"))),
@@ -154,8 +173,8 @@ def evaluate_days(df: DataFrame, entity: str, stored: DataFrame, late: DataFrame
                .when(F.col("_stored").isNotNull(), F.lit("skipped"))
                .when(F.col("_candidate") & (F.col("day") == F.col("load_day")), F.lit("loaded"))
                .otherwise(F.lit("skipped")))
-    raw = F.when(F.col("reason").isNotNull(), F.to_json(F.struct(*raw_cols)))
-    return clean(j.withColumn("reason", reason).select("*", outcome.alias("outcome"), raw.alias("_raw")), entity)
+    return (j.withColumn("reason", reason).withColumn("_raw", F.when(F.col("reason").isNotNull(), F.col("_raw")))
+            .withColumn("outcome", outcome).drop("_spot", "_stored", "_fail"))
 
 
 def _counts_per_day(lines: DataFrame, entity: str) -> DataFrame:
@@ -177,7 +196,8 @@ def _stage_batch(spark: SparkSession, landing: dict[str, DataFrame], database: s
     for entity in ENTITY_ORDER:
         # File names begin with table and day, so the range skips other days' row groups.
         names = F.col("arquivo").between(f"{entity}_{days[0]:%Y%m%d}", f"{entity}_{days[-1]:%Y%m%d}~")
-        window = landing[entity].where(names & landing_day("arquivo").isin(days))
+        files = landing_files(landing[entity].where(names)).where(F.col("landing_day").isin(days)).withColumnRenamed("landing_day", "day")
+        window = landing[entity].where(names).join(F.broadcast(files), "arquivo").select(*landing[entity].columns, "day")
         stored = star.stored_ids(spark, database, TARGET[entity])
         late = None
         if entity in REFERENCES:

@@ -116,3 +116,14 @@ def test_only_rejected_lines_carry_their_raw_text(spark, few_days, tmp_path):
     daily.apply_days(spark, few_days, fresh_name("test_daily_raw"), str(tmp_path))
     lines = spark.read.parquet(f"{tmp_path}/batches/*/contratos")
     assert lines.where("(_raw is null) <> (outcome <> 'rejected')").isEmpty()
+
+
+def test_lines_are_shuffled_and_sorted_once_for_all_days(spark):
+    # Made-up row: one prize whose contract never lands.
+    prizes = spark.range(1).selectExpr("id", "7L AS contrato_id", "'2024-01-02' AS data_premio", "'5' AS valor",
+                                       "concat('premios_20240103_00', id, '.csv') AS arquivo", "id + 2 AS linha")
+    late = spark.range(7, 8).selectExpr("id", "CAST(NULL AS DATE) AS avail")
+    lines = daily.evaluate_days(prizes, "premios", spark.range(0), late)
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (1, 1)
+    assert [(r.outcome, r.reason, str(r.day)) for r in lines.collect()] == [("rejected", "fk_missing", "2024-01-03")]
