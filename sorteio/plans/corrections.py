@@ -87,7 +87,9 @@ def correct(spark: SparkSession, landing: dict[str, DataFrame], database: str, w
     stored_rejects = spark.table(name(database, REJECTS))
     for entity in ENTITY_ORDER:
         stored = spark.table(name(database, TARGET[entity]))
-        valid = landing[entity].where(~withdrawn)
+        # The condition was settled for each file above; rows only look up their file.
+        left_out = files.where((F.col("table_name") == entity) & F.col("retirado")).select("arquivo")
+        valid = landing[entity].join(F.broadcast(left_out), "arquivo", "left_anti").select(*landing[entity].columns)
         ids = landing[entity].join(changed[entity], "arquivo", "left_semi").select("id")
         missing = None
         if entity in REFERENCES:
