@@ -11,6 +11,7 @@ import tempfile
 
 import pytest
 
+from sorteio.plans import star
 from sorteio.session import build_session
 
 
@@ -50,3 +51,17 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd-rows copy of the tables")
     return path
+
+
+@pytest.fixture
+def row_shuffles(monkeypatch) -> list[int]:
+    """How often the evaluation of each landing table shuffles its rows, in load order."""
+    counts, evaluate = [], star.evaluate
+
+    def counted(*args):
+        lines = evaluate(*args)
+        counts.append(lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning"))
+        return lines
+
+    monkeypatch.setattr(star, "evaluate", counted)
+    return counts

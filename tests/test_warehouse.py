@@ -163,3 +163,8 @@ def test_missing_parents_come_once(spark):
 def test_lines_are_sorted_once(spark):
     rows = spark.range(3).selectExpr("id", "'a' AS arquivo", "id AS linha")
     assert rank_rows_per_key(rows)._jdf.queryExecution().executedPlan().toString().count("Sort [") == 1
+
+
+def test_reload_shuffles_rows_once(spark, sf_small, row_shuffles):
+    warehouse.warehouse_reload_truncated(spark, sf_small)
+    assert row_shuffles == [1, 1, 1, 1]
