@@ -168,3 +168,8 @@ def test_lines_are_sorted_once(spark):
 def test_reload_shuffles_rows_once(spark, sf_small, row_shuffles):
     warehouse.warehouse_reload_truncated(spark, sf_small)
     assert row_shuffles == [1, 1, 1, 1]
+
+
+def test_report_load_shuffles_rows_once(spark, sf_small, row_shuffles):
+    warehouse.warehouse_load_report(spark, sf_small)
+    assert row_shuffles == [1, 1, 1, 1]
