@@ -31,3 +31,8 @@ def test_rerun_gives_the_same_and_a_failed_run_leaves_the_old_rows(spark, sf_sma
     with pytest.raises(OSError, match="made-up failure"):
         overview.fill_from_star(spark, empty, bi_db)
     assert {t: spark.table(tables.qualified(bi_db, t)).count() for t in rows} == rows
+
+
+def test_refresh_shuffles_rows_once(spark, sf_small, row_shuffles):
+    overview.dashboard_refresh(spark, sf_small)
+    assert row_shuffles == [1, 1, 1, 1]
