@@ -25,6 +25,8 @@ def py_amount(text):
     t = text.strip(WS)
     if t in TOKENS or not NUMBER.match(t):
         return None
+    if Decimal(re.split("[eE]", t)[0]) == 0:
+        return Decimal("0.00")  # also with an exponent that Decimal cannot hold
     try:
         v = Decimal(t).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
     except InvalidOperation:
@@ -35,7 +37,8 @@ def py_amount(text):
 amount_text = st.one_of(
     st.from_regex(NUMBER, fullmatch=True),
     st.sampled_from(["n/d", "1.234,56", "R$ 200", "NaN", " 150 ", " 1e3\t", "-", "", "12000000000",
-                     "9999999999.995", "9999999999.994", "1.005", "-1.005", "0.004", "1e-400", "+.5"]),
+                     "9999999999.995", "9999999999.994", "1.005", "-1.005", "0.004", "1e-400", "+.5",
+                     "0E1000000000000000000"]),
     st.text(alphabet="0123456789.,eE+- \t", max_size=12),
 )
 
